@@ -1,0 +1,8 @@
+"""DuckDB SQL stating what the queries return, used as an independent check of them."""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL over the datasets registered as views under their names."""
+    return {}
