@@ -368,6 +368,16 @@ def parse_history_booking_times(spark: SparkSession, folder: str) -> DataFrame:
     return producer.booking_times(RideData(spark, folder).history)
 
 
+def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the incremental refresh end to end into a fresh folder; report each table's rows."""
+    from ridewright.streaming.refresh import refresh_star_schema as refresh, table_sizes
+
+    data = RideData(spark, folder)
+    root = run_dir(data.spark, "refresh")
+    writer = refresh(data.spark, folder, root)
+    return table_sizes(data.spark, root, writer)
+
+
 def publish_ride_events(spark: SparkSession, folder: str) -> DataFrame:
     """The keyless messages publishing would send for every staged ride."""
     return to_messages(RideData(spark, folder).stage)

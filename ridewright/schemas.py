@@ -189,3 +189,6 @@ FACT_MEASURES = [
     "per_minute",
 ]
 FACT_COLUMNS = FACT_KEYS + FACT_MEASURES
+
+# The wide table's schema: staged ride fields, then lookup fields.
+OBT_SCHEMA = StructType([*RIDE_SCHEMA.fields, *[StructField(n, t, True) for n, t in OBT_EXTRA_FIELDS]])

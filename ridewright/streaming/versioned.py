@@ -1,0 +1,59 @@
+"""Targets rewritten per micro-batch, kept as one folder per batch id.
+
+Parquet tables cannot be merged into in place, and a query may not overwrite
+a path it reads. So a ``foreachBatch`` writer reads the newest version written
+by an *earlier* batch, merges the batch's changes into it, and writes the
+result to ``<target>/batch=<id>``. Replaying a batch after a failure reads the
+same earlier version and overwrites its own folder with the same rows; readers
+always take the newest complete version. Every version is a full copy, so for
+very large targets a table format with MERGE is the better store; the merge
+functions themselves do not change.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION_COLUMN = "batch"
+
+
+class VersionedTable:
+    """A table stored as ``<path>/batch=<id>`` folders, the newest being current."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def versions(self) -> list[int]:
+        """Batch ids with a written version, ascending (one small metadata job)."""
+        try:
+            listing = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return []
+        if VERSION_COLUMN not in listing.columns:
+            return []
+        return sorted(r[0] for r in listing.select(VERSION_COLUMN).distinct().collect())
+
+    def read_version(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{VERSION_COLUMN}={batch_id}")
+
+    def latest_before(self, batch_id: int | None = None) -> DataFrame | None:
+        """The newest version written by a batch earlier than ``batch_id`` (any batch when None)."""
+        earlier = [v for v in self.versions() if batch_id is None or v < batch_id]
+        return self.read_version(earlier[-1]) if earlier else None
+
+    def current(self) -> DataFrame | None:
+        return self.latest_before(None)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/{VERSION_COLUMN}={batch_id}")
+
+    def row_count(self) -> DataFrame:
+        """(table, rows) of the current version as a one-row DataFrame."""
+        current = self.current()
+        name = self.path.rsplit("/", 1)[-1]
+        if current is None:
+            return self.spark.createDataFrame([(name, 0)], "table string, rows bigint")
+        return current.groupBy().count().select(F.lit(name).alias("table"), F.col("count").alias("rows"))
