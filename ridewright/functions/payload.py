@@ -46,8 +46,11 @@ def parse_ride_payload(
     instead of repeating the parse per field.
     """
     keep = keep or []
+    # Only text opening with '{' can be an object. Anything else (arrays, scalars,
+    # junk) gets no struct; an opened but broken object parses to all nulls. So
+    # one JSON pass per row suffices here; ``is_json_object`` is the exact test.
     parsed = df.select(
-        *keep, F.when(is_json_object(text), F.from_json(text, PAYLOAD_SCHEMA)).alias("__ride")
+        *keep, F.when(text.rlike(r"^\s*\{"), F.from_json(text, PAYLOAD_SCHEMA)).alias("__ride")
     )
     fields = [
         (parse_ride_time(F.col("__ride.booking_timestamp"), strict=strict_times) if n == "booking_timestamp"

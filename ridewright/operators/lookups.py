@@ -45,15 +45,44 @@ def latest_versions(lookup: DataFrame, id_col: str, time_col: str) -> DataFrame:
     )
 
 
+# Row counts already measured, by (plan, input files). Files of a Parquet table are
+# immutable once written, so the same plan over the same files has the same count;
+# an appended load adds a file and so gets measured again.
+_MEASURED: dict[tuple[int, tuple[str, ...]], int] = {}
+
+
+def _identity(df: DataFrame) -> tuple[int, tuple[str, ...]]:
+    return df.semanticHash(), tuple(sorted(df.inputFiles()))
+
+
 def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Row count of each table, measured in one Spark job."""
-    if not tables:
-        return {}
-    counts = [df.groupBy().count().select(F.lit(name).alias("name"), "count") for name, df in tables.items()]
-    return {r["name"]: r["count"] for r in reduce(DataFrame.unionByName, counts).collect()}
+    """Row count of each table, measured together in one Spark job (one aggregate over a union)."""
+    keys = {name: _identity(df) for name, df in tables.items()}
+    missing = {name: df for name, df in tables.items() if keys[name] not in _MEASURED}
+    if missing:
+        tagged = reduce(DataFrame.union, [df.select(F.lit(name).alias("name")) for name, df in missing.items()])
+        found = {r["name"]: r["count"] for r in tagged.groupBy("name").count().collect()}
+        for name in missing:
+            _MEASURED[keys[name]] = found.get(name, 0)
+    return {name: _MEASURED[keys[name]] for name in tables}
+
+
+def small_tables(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> set[str]:
+    """Names of the tables whose measured row count is within ``max_rows``."""
+    return {name for name, n in row_counts(tables).items() if n <= max_rows}
 
 
 def broadcast_if_small(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
     """Mark each table for broadcast when its measured row count is within ``max_rows``."""
-    sizes = row_counts(tables)
-    return {name: F.broadcast(df) if sizes[name] <= max_rows else df for name, df in tables.items()}
+    small = small_tables(tables, max_rows)
+    return {name: F.broadcast(df) if name in small else df for name, df in tables.items()}
+
+
+def in_one_task(df: DataFrame) -> DataFrame:
+    """A table of proven small size gathered into one partition.
+
+    One partition satisfies every distribution an aggregate or window asks
+    for, so reducing it (distinct, newest per id) needs no shuffle at all.
+    Only for tables whose size has been checked.
+    """
+    return df.coalesce(1)

@@ -14,9 +14,17 @@ exactly as plain left joins over append-only lookup tables do.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridewright.operators.denormalize import SpecEntry, denormalize
-from ridewright.operators.lookups import broadcast_if_small, distinct_rows, latest_versions, typed_city_map
+from ridewright.operators.lookups import (
+    broadcast_if_small,
+    distinct_rows,
+    in_one_task,
+    latest_versions,
+    small_tables,
+    typed_city_map,
+)
 from ridewright.schemas import RIDE_COLUMNS
 
 VERSIONS = ("latest", "all")
@@ -26,12 +34,14 @@ def prepared_lookups(lookups: dict[str, DataFrame], versions: str = "latest") ->
     """The six lookups ready to join: city times typed, reduced when ``latest``, broadcast when small."""
     if versions not in VERSIONS:
         raise ValueError(f"versions must be one of {VERSIONS}")
-    ready = dict(lookups)
+    # Size is checked on the raw lookups: reducing them can only shrink them.
+    small = small_tables(lookups)
+    ready = {name: in_one_task(df) if name in small else df for name, df in lookups.items()}
     ready["city_map"] = typed_city_map(ready["city_map"])
     if versions == "latest":
         ready = {name: distinct_rows(df) for name, df in ready.items()}
         ready["city_map"] = latest_versions(ready["city_map"], "city_id", "updated_at")
-    return broadcast_if_small(ready)
+    return {name: F.broadcast(df) if name in small else df for name, df in ready.items()}
 
 
 def ride_spec(
