@@ -16,7 +16,7 @@ from ridewright.functions.payload import payload_problem
 from ridewright.operators.lookups import latest_versions, typed_city_map
 from ridewright.plans import checks, history, producer, reports, star
 from ridewright.plans.staging import parse_messages, stage_rides as staged
-from ridewright.plans.wide import enrich_rides, keep_ride_columns_after_type_make
+from ridewright.plans.wide import enrich_rides, enrich_rides_with, keep_ride_columns_after_type_make
 from ridewright.schemas import RIDE_COLUMNS
 from ridewright.session import run_dir, use_utc
 from ridewright.sources import landing
@@ -65,9 +65,13 @@ class RideData:
     def obt(self, versions: str = "latest") -> DataFrame:
         return enrich_rides(self.stage, self.lookups, versions)
 
+    def obt_with(self, *needed: str) -> DataFrame:
+        """The wide table restricted to the lookups a one-row-per-key consumer reads."""
+        return enrich_rides_with(self.stage, self.lookups, list(needed))
+
     @cached_property
     def fact(self) -> DataFrame:
-        return star.build_fact(self.obt())
+        return star.build_fact(self.obt_with("vehicle_type_map"))
 
     @cached_property
     def location(self) -> DataFrame:
@@ -201,23 +205,23 @@ def encode_ride_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_passenger(spark: SparkSession, folder: str) -> DataFrame:
-    return star.build_dim_passenger(RideData(spark, folder).obt())
+    return star.build_dim_passenger(RideData(spark, folder).obt_with())
 
 
 def build_dim_driver(spark: SparkSession, folder: str) -> DataFrame:
-    return star.build_dim_driver(RideData(spark, folder).obt())
+    return star.build_dim_driver(RideData(spark, folder).obt_with())
 
 
 def build_dim_vehicle(spark: SparkSession, folder: str) -> DataFrame:
-    return star.build_dim_vehicle(RideData(spark, folder).obt())
+    return star.build_dim_vehicle(RideData(spark, folder).obt_with("vehicle_make_map", "vehicle_type_map"))
 
 
 def build_dim_payment(spark: SparkSession, folder: str) -> DataFrame:
-    return star.build_dim_payment(RideData(spark, folder).obt())
+    return star.build_dim_payment(RideData(spark, folder).obt_with("payment_method_map"))
 
 
 def build_dim_booking(spark: SparkSession, folder: str) -> DataFrame:
-    return star.build_dim_booking(RideData(spark, folder).obt())
+    return star.build_dim_booking(RideData(spark, folder).obt_with())
 
 
 def build_dim_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +246,7 @@ def dedup_ride_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_ride_measures(spark: SparkSession, folder: str) -> DataFrame:
-    return star.first_ride_measures(RideData(spark, folder).obt())
+    return star.first_ride_measures(RideData(spark, folder).obt_with("vehicle_type_map"))
 
 
 def distinct_pickup_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,12 +288,12 @@ def fact_current_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_pickup_region_month(spark: SparkSession, folder: str) -> DataFrame:
     data = RideData(spark, folder)
-    return reports.revenue_by_region_month(data.fact, star.build_dim_booking(data.obt()), data.location)
+    return reports.revenue_by_region_month(data.fact, star.build_dim_booking(data.obt_with()), data.location)
 
 
 def top_drivers_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     data = RideData(spark, folder)
-    return reports.top_drivers(data.fact, star.build_dim_driver(data.obt()), k)
+    return reports.top_drivers(data.fact, star.build_dim_driver(data.obt_with()), k)
 
 
 def distinct_passengers_approx(spark: SparkSession, folder: str) -> DataFrame:

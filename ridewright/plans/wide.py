@@ -37,10 +37,12 @@ def prepared_lookups(lookups: dict[str, DataFrame], versions: str = "latest") ->
     # Size is checked on the raw lookups: reducing them can only shrink them.
     small = small_tables(lookups)
     ready = {name: in_one_task(df) if name in small else df for name, df in lookups.items()}
-    ready["city_map"] = typed_city_map(ready["city_map"])
+    if "city_map" in ready:
+        ready["city_map"] = typed_city_map(ready["city_map"])
     if versions == "latest":
         ready = {name: distinct_rows(df) for name, df in ready.items()}
-        ready["city_map"] = latest_versions(ready["city_map"], "city_id", "updated_at")
+        if "city_map" in ready:
+            ready["city_map"] = latest_versions(ready["city_map"], "city_id", "updated_at")
     return {name: F.broadcast(df) if name in small else df for name, df in ready.items()}
 
 
@@ -51,40 +53,39 @@ def ride_spec(
 ) -> list[SpecEntry]:
     """The wide table's join spec: rides, then make, type, status, payment, pickup city, reason.
 
-    ``predicates`` optionally maps an entry alias (rides, make, type, status,
-    payment, city, reason) to a SQL predicate applied after all joins.
+    Lookups missing from ``lookups`` are left out of the spec. ``predicates``
+    optionally maps an entry alias (rides, make, type, status, payment, city,
+    reason) to a SQL predicate applied after all joins.
     """
     p = predicates or {}
-    return [
-        SpecEntry(rides, "rides", [f"rides.`{c}`" for c in RIDE_COLUMNS], where=p.get("rides")),
-        SpecEntry(
-            lookups["vehicle_make_map"], "make", ["make.vehicle_make"],
-            on="rides.vehicle_make_id = make.vehicle_make_id", where=p.get("make"),
-        ),
-        SpecEntry(
-            lookups["vehicle_type_map"], "type",
+    entries = [
+        ("vehicle_make_map", "make", ["make.vehicle_make"], "rides.vehicle_make_id = make.vehicle_make_id"),
+        (
+            "vehicle_type_map", "type",
             ["type.vehicle_type", "type.description", "type.base_rate", "type.per_mile", "type.per_minute"],
-            on="rides.vehicle_type_id = type.vehicle_type_id", where=p.get("type"),
-        ),
-        SpecEntry(
-            lookups["ride_status_map"], "status", ["status.ride_status"],
-            on="rides.ride_status_id = status.ride_status_id", where=p.get("status"),
+            "rides.vehicle_type_id = type.vehicle_type_id",
         ),
-        SpecEntry(
-            lookups["payment_method_map"], "payment",
+        ("ride_status_map", "status", ["status.ride_status"], "rides.ride_status_id = status.ride_status_id"),
+        (
+            "payment_method_map", "payment",
             ["payment.payment_method", "payment.is_card", "payment.requires_auth"],
-            on="rides.payment_method_id = payment.payment_method_id", where=p.get("payment"),
+            "rides.payment_method_id = payment.payment_method_id",
         ),
-        SpecEntry(
-            lookups["city_map"], "city",
+        (
+            "city_map", "city",
             ["city.city AS pickup_city", "city.state", "city.region", "city.updated_at AS city_updated_at"],
-            on="rides.pickup_city_id = city.city_id", where=p.get("city"),
+            "rides.pickup_city_id = city.city_id",
         ),
-        SpecEntry(
-            lookups["cancel_reason_map"], "reason", ["reason.cancellation_reason"],
-            on="rides.cancellation_reason_id = reason.cancellation_reason_id", where=p.get("reason"),
+        (
+            "cancel_reason_map", "reason", ["reason.cancellation_reason"],
+            "rides.cancellation_reason_id = reason.cancellation_reason_id",
         ),
     ]
+    spec = [SpecEntry(rides, "rides", [f"rides.`{c}`" for c in RIDE_COLUMNS], where=p.get("rides"))]
+    for name, alias, select, on in entries:
+        if name in lookups:
+            spec.append(SpecEntry(lookups[name], alias, select, on=on, where=p.get(alias)))
+    return spec
 
 
 def enrich_rides(
@@ -97,6 +98,19 @@ def enrich_rides(
     return denormalize(ride_spec(rides, prepared_lookups(lookups, versions), predicates))
 
 
+def enrich_rides_with(
+    rides: DataFrame, lookups: dict[str, DataFrame], needed: list[str], versions: str = "latest"
+) -> DataFrame:
+    """The ride columns plus the columns of the ``needed`` lookups only, in wide-table order.
+
+    For consumers that keep one row per key by a total order (the dimensions and
+    the fact), the wide table's extra rows from other lookups only repeat rows,
+    so leaving those joins out gives the same result with fewer broadcasts.
+    """
+    ready = prepared_lookups({name: lookups[name] for name in needed}, versions) if needed else {}
+    return denormalize(ride_spec(rides, ready))
+
+
 def keep_ride_columns_after_type_make(rides: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Rides left-joined to every vehicle type and make row, returning only ride columns.
 
