@@ -26,16 +26,18 @@ def apply_scd1(
     changes: DataFrame,
     keys: list[str],
     order: list[Column],
+    null_keys_are_values: bool = False,
 ) -> DataFrame:
     """Type-1 upsert: one row per key (nulls compared null-safely), the first by ``order``.
 
     ``order`` decides which row wins: put the sequence first (descending for
     latest-wins, ascending for first-wins) and break ties with the remaining
-    columns. Rows whose keys are all null are set aside. The result is
+    columns. Rows whose keys are all null are set aside, unless
+    ``null_keys_are_values`` makes the all-null key one more key. The result is
     ``stored`` with the changed keys replaced, and is identical however the
     changes are split into batches.
     """
-    incoming = changes.where(_keys_present(keys))
+    incoming = changes if null_keys_are_values else changes.where(_keys_present(keys))
     combined = incoming if stored is None else stored.unionByName(incoming)
     return first_per_key(combined, keys, order)
 

@@ -28,7 +28,7 @@ from ridewright.streaming.flows import (
     stream_table,
     wide_table_stream,
 )
-from ridewright.streaming.star_refresh import StarSchemaRefresh
+from ridewright.streaming.star_refresh import StarSchemaRefresh, merge_stream
 from ridewright.streaming.versioned import VersionedTable
 
 
@@ -84,13 +84,7 @@ def refresh_star_schema(
 
     writer = StarSchemaRefresh(spark, layout.path("gold"), lambda: read_lookups(spark, source_folder)["city_map"])
     obt_stream = stream_table(spark, layout.path("silver_obt"), OBT_SCHEMA, max_files_per_trigger)
-    query = (
-        obt_stream.writeStream.foreachBatch(writer)
-        .option("checkpointLocation", layout.checkpoint("gold"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    run_to_end(merge_stream(obt_stream, writer, layout.checkpoint("gold")))
     return writer
 
 

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ridewright.operators.cdc import apply_scd1, apply_scd2
 from ridewright.operators.dedup import ascending_nulls_last
@@ -34,9 +35,12 @@ class KeyedMerge:
     keys: list[str]
     order: list[Column]
     columns: list[str]
+    null_keys_are_values: bool = False
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merged = apply_scd1(self.table.latest_before(batch_id), self.changes(batch), self.keys, self.order)
+        merged = apply_scd1(
+            self.table.latest_before(batch_id), self.changes(batch), self.keys, self.order, self.null_keys_are_values
+        )
         self.table.write(merged, batch_id)
 
     def current(self) -> DataFrame | None:
@@ -49,7 +53,10 @@ class KeyedMerge:
 
 
 def ride_dedup(spark: SparkSession, path: str) -> KeyedMerge:
-    """Each staged ride once across all micro-batches: its first version by booking time."""
+    """Each staged ride once across all micro-batches (null ride ids as one value): its first
+    version by booking time, however late a repeat arrives. No watermark bounds it: the
+    target table itself is the deduplication state.
+    """
     others = [c for c in RIDE_COLUMNS if c not in ("ride_id", "booking_timestamp")]
     return KeyedMerge(
         VersionedTable(spark, path),
@@ -57,6 +64,32 @@ def ride_dedup(spark: SparkSession, path: str) -> KeyedMerge:
         ["ride_id"],
         ascending_nulls_last(["booking_timestamp", *others]),
         RIDE_COLUMNS,
+        null_keys_are_values=True,
+    )
+
+
+def city_change_feed(spark: SparkSession, path: str, read_city_map: Callable[[], DataFrame]) -> KeyedMerge:
+    """Staged rides turned into a city change feed: each (pickup city, update time) once,
+    nulls as values, the smallest label set winning.
+    """
+    labels = ["pickup_city", "region", "state"]
+    return KeyedMerge(
+        VersionedTable(spark, path),
+        lambda batch: star.pickup_city_rows(batch, read_city_map()),
+        ["pickup_city_id", "city_updated_at"],
+        ascending_nulls_last(labels),
+        DIM_LOCATION,
+        null_keys_are_values=True,
+    )
+
+
+def merge_stream(stream: DataFrame, writer, checkpoint: str) -> StreamingQuery:
+    """Run a ``foreachBatch`` writer over a stream until its input is drained."""
+    return (
+        stream.writeStream.foreachBatch(writer)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
 
 
@@ -110,3 +143,12 @@ class StarSchemaRefresh:
         out["dim_location"] = self.location.current()
         out["fact"] = self.fact.current()
         return out
+
+    def register_views(self) -> list[str]:
+        """Expose each written target to SQL as a temporary view under its name."""
+        names = []
+        for name, df in self.tables().items():
+            if df is not None:
+                df.createOrReplaceTempView(name)
+                names.append(name)
+        return names

@@ -25,16 +25,26 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._versions: set[int] | None = None
 
     def versions(self) -> list[int]:
-        """Batch ids with a written version, ascending (one small metadata job)."""
+        """Batch ids with a written version, ascending.
+
+        Listed from storage once (one small metadata job), then kept up to date
+        by this object's own writes; a restarted writer lists again.
+        """
+        if self._versions is None:
+            self._versions = set(self._listed())
+        return sorted(self._versions)
+
+    def _listed(self) -> list[int]:
         try:
             listing = self.spark.read.parquet(self.path)
         except AnalysisException:
             return []
         if VERSION_COLUMN not in listing.columns:
             return []
-        return sorted(r[0] for r in listing.select(VERSION_COLUMN).distinct().collect())
+        return [r[0] for r in listing.select(VERSION_COLUMN).distinct().collect()]
 
     def read_version(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{VERSION_COLUMN}={batch_id}")
@@ -49,6 +59,8 @@ class VersionedTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{VERSION_COLUMN}={batch_id}")
+        self.versions()
+        self._versions.add(batch_id)
 
     def row_count(self) -> DataFrame:
         """(table, rows) of the current version as a one-row DataFrame."""

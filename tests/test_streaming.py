@@ -69,3 +69,20 @@ def test_replayed_batch_changes_nothing(spark, small_folder, scratch_dir):
     after = _tables(writer)
     for name in before:
         assert difference(after[name], before[name]) == "", name
+
+
+def test_ride_dedup_and_city_feed_streams_equal_batch(spark, small_folder, scratch_dir):
+    from ridewright.schemas import RIDE_SCHEMA
+    from ridewright.streaming.flows import run_to_end, stream_table
+    from ridewright.streaming.star_refresh import city_change_feed, merge_stream, ride_dedup
+
+    staged_path = f"{scratch_dir}/staged"
+    jobs.stage_rides(spark, small_folder).repartition(BATCH_FILES).write.parquet(staged_path)
+    dedup = ride_dedup(spark, f"{scratch_dir}/dedup")
+    feed = city_change_feed(spark, f"{scratch_dir}/feed", lambda: read_dataset(spark, small_folder, "city_map"))
+    for merge, name in ((dedup, "dedup"), (feed, "feed")):
+        stream = stream_table(spark, staged_path, RIDE_SCHEMA, max_files_per_trigger=1)
+        run_to_end(merge_stream(stream, merge, f"{scratch_dir}/_cp/{name}"))
+        assert len(merge.table.versions()) > 1
+    assert difference(dedup.current().collect(), jobs.dedup_ride_stream(spark, small_folder).collect()) == ""
+    assert difference(feed.current().collect(), jobs.city_change_feed(spark, small_folder).collect()) == ""
