@@ -88,6 +88,22 @@ def ride_spec(
     return spec
 
 
+def spread_for_fanout(rides: DataFrame) -> DataFrame:
+    """Spread a batch input over at least as many partitions as the cluster has cores.
+
+    Joining every loaded lookup version multiplies each ride many times over,
+    all inside the tasks that read the rides. When the input arrives in fewer
+    partitions than there are cores (a few large files), the output would be
+    produced by a few tasks; a round-robin repartition of the (much smaller)
+    input lets every core share it. Inputs that are already split finely, as
+    large tables are, are left alone.
+    """
+    if rides.isStreaming:
+        return rides
+    cores = rides.sparkSession.sparkContext.defaultParallelism
+    return rides.repartition(cores) if rides.rdd.getNumPartitions() < cores else rides
+
+
 def enrich_rides(
     rides: DataFrame,
     lookups: dict[str, DataFrame],
@@ -95,6 +111,8 @@ def enrich_rides(
     predicates: dict[str, str] | None = None,
 ) -> DataFrame:
     """The 58-column wide table: the 43 ride columns, then 15 lookup columns."""
+    if versions == "all":
+        rides = spread_for_fanout(rides)
     return denormalize(ride_spec(rides, prepared_lookups(lookups, versions), predicates))
 
 
