@@ -104,3 +104,22 @@ def test_city_version_questions(spark, medium_folder):
     assert [r["city_updated_at"] for r in newest] == sorted((r["city_updated_at"] for r in newest), reverse=True)
     facts = jobs.build_fact_rides(spark, medium_folder).count()
     assert jobs.fact_current_region(spark, medium_folder).count() == facts
+
+
+def test_strict_staging_fails_on_unparseable_booking_text(spark, small_folder):
+    from ridewright.plans.staging import stage_rides
+
+    history = read_dataset(spark, small_folder, "ride_history")
+    messages = read_dataset(spark, small_folder, "ride_messages")
+    lenient = stage_rides(history, messages)
+    assert lenient.count() == history.count() + messages.count()
+    # Made-up unparseable booking text for the test.
+    bad = history.limit(1).withColumn("booking_timestamp", F.lit("31/01/2026 08:15"))
+    with pytest.raises(Exception):
+        stage_rides(bad, messages.limit(0), strict=True).collect()
+
+
+def test_command_line_lists_every_job():
+    from ridewright.__main__ import available_jobs
+
+    assert {"fact_current_region", "refresh_star_schema", "stage_rides"} <= set(available_jobs())
