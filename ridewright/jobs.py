@@ -130,8 +130,9 @@ def ingest_ride_messages(spark: SparkSession, folder: str) -> DataFrame:
 def history_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The historical table's columns: position, name and SQL type."""
     data = RideData(spark, folder)
+    as_stored = data.spark.read.parquet(dataset_path(folder, RIDE_HISTORY))  # the file's own schema
     return data.spark.createDataFrame(
-        schema_of_table(data.history), "position int, column_name string, data_type string"
+        schema_of_table(as_stored), "position int, column_name string, data_type string"
     )
 
 

@@ -192,3 +192,36 @@ FACT_COLUMNS = FACT_KEYS + FACT_MEASURES
 
 # The wide table's schema: staged ride fields, then lookup fields.
 OBT_SCHEMA = StructType([*RIDE_SCHEMA.fields, *[StructField(n, t, True) for n, t in OBT_EXTRA_FIELDS]])
+
+# Stored schemas of the lookup files and the dataset list, so that readers need
+# not infer them from file footers.
+LOOKUP_SCHEMAS: dict[str, StructType] = {
+    "city_map": StructType(
+        [StructField("city_id", _L), StructField("city", _S), StructField("state", _S),
+         StructField("region", _S), StructField("updated_at", _S)]
+    ),
+    "vehicle_type_map": StructType(
+        [StructField("vehicle_type_id", _L), StructField("vehicle_type", _S), StructField("description", _S),
+         StructField("base_rate", _D), StructField("per_mile", _D), StructField("per_minute", _D)]
+    ),
+    "vehicle_make_map": StructType([StructField("vehicle_make_id", _L), StructField("vehicle_make", _S)]),
+    "payment_method_map": StructType(
+        [StructField("payment_method_id", _L), StructField("payment_method", _S),
+         StructField("is_card", _B), StructField("requires_auth", _B)]
+    ),
+    "ride_status_map": StructType(
+        [StructField("ride_status_id", _L), StructField("ride_status", _S), StructField("is_completed", _B)]
+    ),
+    "cancel_reason_map": StructType(
+        [StructField("cancellation_reason_id", _L), StructField("cancellation_reason", _S)]
+    ),
+}
+MANIFEST_SCHEMA = StructType([StructField("file", _S)])
+
+# Every dataset of a ride folder with its stored schema.
+DATASET_SCHEMAS: dict[str, StructType] = {
+    "ride_history": HISTORY_SCHEMA,
+    "ride_messages": MESSAGE_SCHEMA,
+    "dataset_manifest": MANIFEST_SCHEMA,
+    **LOOKUP_SCHEMAS,
+}

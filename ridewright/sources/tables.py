@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridewright.schemas import LOOKUPS
+from ridewright.schemas import DATASET_SCHEMAS, LOOKUPS
 
 RIDE_HISTORY = "ride_history"
 RIDE_MESSAGES = "ride_messages"
@@ -21,8 +21,12 @@ def dataset_path(folder: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One dataset of the folder as a DataFrame."""
-    return spark.read.parquet(dataset_path(folder, name))
+    """One dataset of the folder as a DataFrame, read with its stored schema when it is
+    a known ride dataset (no footer reads to infer it), else with the inferred one.
+    """
+    schema = DATASET_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(dataset_path(folder, name))
 
 
 def read_lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
