@@ -51,20 +51,26 @@ def latest_versions(lookup: DataFrame, id_col: str, time_col: str) -> DataFrame:
 _MEASURED: dict[tuple[int, tuple[str, ...]], int] = {}
 
 
-def _identity(df: DataFrame) -> tuple[int, tuple[str, ...]]:
-    return df.semanticHash(), tuple(sorted(df.inputFiles()))
+def _identity(df: DataFrame) -> tuple[int, tuple[str, ...]] | None:
+    """(plan hash, input files), or None when the session cannot tell (nothing is memoized)."""
+    try:
+        return df.semanticHash(), tuple(sorted(df.inputFiles()))
+    except Exception:
+        return None
 
 
 def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Row count of each table, measured together in one Spark job (one aggregate over a union)."""
     keys = {name: _identity(df) for name, df in tables.items()}
-    missing = {name: df for name, df in tables.items() if keys[name] not in _MEASURED}
+    missing = {name: df for name, df in tables.items() if keys[name] is None or keys[name] not in _MEASURED}
     if missing:
         tagged = reduce(DataFrame.union, [df.select(F.lit(name).alias("name")) for name, df in missing.items()])
         found = {r["name"]: r["count"] for r in tagged.groupBy("name").count().collect()}
-        for name in missing:
-            _MEASURED[keys[name]] = found.get(name, 0)
-    return {name: _MEASURED[keys[name]] for name in tables}
+        fresh = {name: found.get(name, 0) for name in missing}
+        _MEASURED.update({keys[name]: n for name, n in fresh.items() if keys[name] is not None})
+    else:
+        fresh = {}
+    return {name: fresh[name] if name in fresh else _MEASURED[keys[name]] for name in tables}
 
 
 def small_tables(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> set[str]:

@@ -100,8 +100,12 @@ def spread_for_fanout(rides: DataFrame) -> DataFrame:
     """
     if rides.isStreaming:
         return rides
-    cores = rides.sparkSession.sparkContext.defaultParallelism
-    return rides.repartition(cores) if rides.rdd.getNumPartitions() < cores else rides
+    try:
+        cores = rides.sparkSession.sparkContext.defaultParallelism
+        partitions = rides.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
+        return rides
+    return rides.repartition(cores) if partitions < cores else rides
 
 
 def enrich_rides(
