@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ridewright.operators.cdc import apply_scd1, apply_scd2
+from ridewright.operators.cdc import apply_scd1_to_touched_keys, apply_scd2
 from ridewright.operators.dedup import ascending_nulls_last
 from ridewright.plans import star
 from ridewright.schemas import DIM_LOCATION, FACT_COLUMNS, FACT_KEYS, RIDE_COLUMNS, SCD2_END, SCD2_START
@@ -38,7 +38,7 @@ class KeyedMerge:
     null_keys_are_values: bool = False
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merged = apply_scd1(
+        merged = apply_scd1_to_touched_keys(
             self.table.latest_before(batch_id), self.changes(batch), self.keys, self.order, self.null_keys_are_values
         )
         self.table.write(merged, batch_id)

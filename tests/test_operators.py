@@ -190,3 +190,18 @@ def test_spec_predicates_on_any_single_entry(spark):
     assert run(base_where="b.miles >= 10") == [(1, 10.0, True)]
     assert run(extra_where="e.card = true") == [(1, 10.0, True)]
     assert run("b.miles >= 10", "e.card = false") == []
+
+
+def test_touched_key_merge_equals_full_merge(spark):
+    from ridewright.operators.cdc import apply_scd1_to_touched_keys
+
+    order = [F.col("seq").desc(), *ascending_nulls_last(["value"])]
+    full = touched = None
+    batches = [*CHANGE_BATCHES, [(None, "N", 1), (3, "Z", 5)], [(None, "M", 2)]]
+    for batch in batches:
+        full = apply_scd1(full, _changes(spark, batch), ["key"], order, null_keys_are_values=True)
+        touched = apply_scd1_to_touched_keys(touched, _changes(spark, batch), ["key"], order, null_keys_are_values=True)
+        assert difference(touched.collect(), full.collect()) == ""
+    assert difference(touched.collect(), [(1, "C", 30), (2, "X", 40), (None, "M", 2), (3, "Z", 5)]) == ""
+    fallback = apply_scd1_to_touched_keys(full, _changes(spark, CHANGE_BATCHES[0]), ["key"], order, True, max_keys=0)
+    assert difference(fallback.collect(), full.collect()) == ""
