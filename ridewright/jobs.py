@@ -193,11 +193,13 @@ def rides_type_make_left_keep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def obt_fanout_by_ride(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ride id: staged rows and the wide-table rows plain joins over every lookup row make of them."""
     data = RideData(spark, folder)
     return checks.ride_fanout(data.stage, data.lookups)
 
 
 def encode_ride_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table's lookup labels mapped back to their ids; an unknown label fails the job."""
     data = RideData(spark, folder)
     return producer.encode_labels(data.obt(), data.lookups)
 
@@ -206,51 +208,63 @@ def encode_ride_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_passenger(spark: SparkSession, folder: str) -> DataFrame:
+    """Passenger dimension: one row per passenger, the first seen values win."""
     return star.build_dim_passenger(RideData(spark, folder).obt_with())
 
 
 def build_dim_driver(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver dimension: one row per driver, the first seen values win."""
     return star.build_dim_driver(RideData(spark, folder).obt_with())
 
 
 def build_dim_vehicle(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle dimension with make and type labels: one row per vehicle, the first seen values win."""
     return star.build_dim_vehicle(RideData(spark, folder).obt_with("vehicle_make_map", "vehicle_type_map"))
 
 
 def build_dim_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment dimension: one row per payment method id with its label and card flags."""
     return star.build_dim_payment(RideData(spark, folder).obt_with("payment_method_map"))
 
 
 def build_dim_booking(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking dimension: one row per ride with confirmation, status, places and times."""
     return star.build_dim_booking(RideData(spark, folder).obt_with())
 
 
 def build_dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Location history: type-2 versions of each pickup city rides start in, with validity bounds."""
     return RideData(spark, folder).location
 
 
 def build_fact_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Ride fact: one row per ride and entity-id combination with distance, duration, fare and rates."""
     return RideData(spark, folder).fact
 
 
 def driver_latest_scd1(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's latest attributes by booking time (latest-wins type-1 upsert)."""
     return star.latest_driver_attributes(RideData(spark, folder).stage)
 
 
 def city_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """City change feed: one row per pickup city and update stamp that rides have seen."""
     data = RideData(spark, folder)
     return star.city_change_feed(data.stage, data.lookups["city_map"])
 
 
 def dedup_ride_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged ride once: its first version by booking time."""
     return star.first_staged_rides(RideData(spark, folder).stage)
 
 
 def distinct_ride_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve fact measures of each ride id's first wide-table row, without the id."""
     return star.first_ride_measures(RideData(spark, folder).obt_with("vehicle_type_map"))
 
 
 def distinct_pickup_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per pickup city of the rides: its newest city version."""
     data = RideData(spark, folder)
     return star.newest_pickup_locations(data.stage, data.lookups["city_map"])
 
@@ -259,27 +273,33 @@ def distinct_pickup_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_versions_by_id(spark: SparkSession, folder: str, city_id: int | None = DEFAULT_CITY_ID) -> DataFrame:
+    """Every location-history version of one pickup city (1 by default)."""
     return history.versions_of_city(RideData(spark, folder).location, city_id)
 
 
 def current_city_version(spark: SparkSession, folder: str, city_id: int | None = None) -> DataFrame:
+    """The open location-history version of each pickup city, or of one city."""
     return history.current_versions(RideData(spark, folder).location, city_id)
 
 
 def city_versions_newest_first(spark: SparkSession, folder: str, city_id: int | None = DEFAULT_CITY_ID) -> DataFrame:
+    """One city's versions with validity bounds, ranked from the newest."""
     return history.versions_newest_first(RideData(spark, folder).location, city_id)
 
 
 def city_version_history(spark: SparkSession, folder: str, city_id: int | None = DEFAULT_CITY_ID) -> DataFrame:
+    """One city's full version history, numbered from the oldest."""
     return history.version_history(RideData(spark, folder).location, city_id)
 
 
 def ride_time_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged ride with the region of its pickup city version valid at booking time."""
     data = RideData(spark, folder)
     return history.region_at_booking(data.stage, data.location)
 
 
 def fact_current_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fact ride's base fare with the current region of its pickup city."""
     data = RideData(spark, folder)
     return history.current_region_of_facts(data.fact, data.location)
 
@@ -288,20 +308,24 @@ def fact_current_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_pickup_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides, fare and tip totals per current pickup region and booking month."""
     data = RideData(spark, folder)
     return reports.revenue_by_region_month(data.fact, star.build_dim_booking(data.obt_with()), data.location)
 
 
 def top_drivers_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` drivers with the highest fare totals, ranked."""
     data = RideData(spark, folder)
     return reports.top_drivers(data.fact, star.build_dim_driver(data.obt_with()), k)
 
 
 def distinct_passengers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rides and estimated distinct passengers per pickup city and booking month."""
     return reports.distinct_passengers_estimate(RideData(spark, folder).stage)
 
 
 def passenger_ride_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per passenger: fact rows, distinct drivers and fare total."""
     return reports.passenger_totals(RideData(spark, folder).fact)
 
 
@@ -309,36 +333,44 @@ def passenger_ride_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_lookup_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup ids carrying more than one distinct row after repeated loads."""
     return checks.lookup_conflicts(RideData(spark, folder).lookups)
 
 
 def status_reason_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rides whose status and cancellation reason contradict each other."""
     return checks.status_reason_conflicts(RideData(spark, folder).stage)
 
 
 def fare_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored historical fares that differ from their recomputation with the fixed rates."""
     return checks.fare_mismatches(RideData(spark, folder).history)
 
 
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages delivered again after their first delivery, with that first position."""
     return checks.redeliveries(RideData(spark, folder).messages)
 
 
 def rides_in_both_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides arriving through both the historical file and the topic, with counts in each."""
     data = RideData(spark, folder)
     return checks.rides_in_both(data.history, data.messages)
 
 
 def unmatched_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lookup, ride id values no lookup row carries, with how many staged rides hold them."""
     data = RideData(spark, folder)
     return checks.unmatched_lookup_ids(data.stage, data.lookups)
 
 
 def late_ride_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose ride arrived more than the watermark delay after booking, with the lag."""
     return checks.late_arrivals(RideData(spark, folder).messages)
 
 
 def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose value is not one JSON object, with the reason."""
     return checks.quarantined_payloads(RideData(spark, folder).messages)
 
 
@@ -346,30 +378,37 @@ def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Each historical ride's fares recomputed with the fixed rates."""
     return producer.price(RideData(spark, folder).history)
 
 
 def round_ride_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Money, distance, surge and rating to two places, coordinates to six, as the producer rounds."""
     return producer.rounded_measures(RideData(spark, folder).history)
 
 
 def ride_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup and derived dropoff times, booking lead, and whether the stored dropoff agrees."""
     return producer.timeline(RideData(spark, folder).history)
 
 
 def format_iso_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged booking times as the producer's ISO text."""
     return producer.booking_text(RideData(spark, folder).stage)
 
 
 def flatten_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup and dropoff addresses on one line."""
     return producer.one_line_addresses(RideData(spark, folder).history)
 
 
 def capitalize_vehicle_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle models with the first letter upper case and the rest lower case."""
     return producer.capitalized_models(RideData(spark, folder).history)
 
 
 def parse_history_booking_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Historical booking text beside the timestamp it names, null when it names none."""
     return producer.booking_times(RideData(spark, folder).history)
 
 
