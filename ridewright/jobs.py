@@ -310,13 +310,18 @@ def fact_current_region(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_pickup_region_month(spark: SparkSession, folder: str) -> DataFrame:
     """Rides, fare and tip totals per current pickup region and booking month."""
     data = RideData(spark, folder)
-    return reports.revenue_by_region_month(data.fact, star.build_dim_booking(data.obt_with()), data.location)
+    return reports.revenue_by_region_month(data.fact, star.first_booking_times(data.stage), data.location)
 
 
 def top_drivers_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` drivers with the highest fare totals, ranked."""
     data = RideData(spark, folder)
-    return reports.top_drivers(data.fact, star.build_dim_driver(data.obt_with()), k)
+    def dimension_of(ids: DataFrame) -> DataFrame:
+        # A driver's row depends only on that driver's rides: rank just the top ids' rides.
+        rides = data.stage.join(ids, F.col("driver_id") == F.col("d_id"), "left_semi")
+        return star.build_dim_driver(rides)
+
+    return reports.top_drivers(data.fact, dimension_of, k)
 
 
 def distinct_passengers_approx(spark: SparkSession, folder: str) -> DataFrame:

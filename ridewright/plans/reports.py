@@ -34,7 +34,12 @@ def left_join_nonnull_key(left: DataFrame, right: DataFrame, key: str, right_key
 
 
 def revenue_by_region_month(fact: DataFrame, booking: DataFrame, location: DataFrame) -> DataFrame:
-    """Rides, fare total and tip total per (current pickup region, booking month)."""
+    """Rides, fare total and tip total per (current pickup region, booking month).
+
+    ``booking`` needs only ride_id and booking_timestamp, one row per ride: the
+    booking dimension, or ``star.first_booking_times`` which gives the same
+    times without building the dimension.
+    """
     times = booking.select(F.col("ride_id").alias("b_ride_id"), F.col("booking_timestamp").alias("b_time"))
     regions = current_versions(location).select(F.col("pickup_city_id").alias("c_city"), F.col("region").alias("c_region"))
     rows = left_join_nonnull_key(
@@ -51,13 +56,15 @@ def revenue_by_region_month(fact: DataFrame, booking: DataFrame, location: DataF
     )
 
 
-def top_drivers(fact: DataFrame, drivers: DataFrame, k: int = 10) -> DataFrame:
+def top_drivers(fact: DataFrame, drivers, k: int = 10) -> DataFrame:
     """The ``k`` drivers with the highest fare totals, ranked 1..k.
 
     Ties go to the smaller driver id; a driver whose fares are all null ranks
     last. Ordering plus limit runs as a per-task top-k merged once, so only k
     rows per task reach the final step, and only those k rows meet the driver
-    dimension (broadcast: at most k rows by construction).
+    dimension (broadcast: at most k rows by construction). ``drivers`` is the
+    driver dimension, or a function that builds it from a DataFrame of the k
+    driver ids, so that only those drivers' rows are ranked.
     """
     totals = (
         fact.where(F.col("driver_id").isNotNull())
@@ -65,8 +72,10 @@ def top_drivers(fact: DataFrame, drivers: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rides"), exact_money_sum("total_fare").alias("fare_total"))
     )
     top = totals.orderBy(F.col("fare_total").desc_nulls_last(), F.col("driver_id").asc()).limit(k)
-    names = drivers.select(F.col("driver_id").alias("d_id"), F.col("driver_name"))
-    top_names = names.join(F.broadcast(top.select(F.col("driver_id").alias("d_id"))), "d_id", "left_semi")
+    top_ids = F.broadcast(top.select(F.col("driver_id").alias("d_id")))
+    dimension = drivers(top_ids) if callable(drivers) else drivers
+    names = dimension.select(F.col("driver_id").alias("d_id"), F.col("driver_name"))
+    top_names = names.join(top_ids, "d_id", "left_semi")
     ranked = top.join(F.broadcast(top_names), F.col("driver_id") == F.col("d_id"), "left")
     rank = F.row_number().over(Window.orderBy(F.col("fare_total").desc_nulls_last(), F.col("driver_id").asc()))
     return ranked.select(

@@ -80,6 +80,16 @@ def build_dim_booking(obt: DataFrame) -> DataFrame:
     return first_seen_dimension(obt, DIM_BOOKING)
 
 
+def first_booking_times(rides: DataFrame) -> DataFrame:
+    """(ride_id, booking_timestamp) of each ride's booking-dimension row, without building it.
+
+    The dimension keeps the row with the earliest booking time, nulls last, so
+    its booking time is the minimum over the ride's rows (null only when all are
+    null): a partial hash aggregate instead of a sort of every column.
+    """
+    return rides.where(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(F.min(BOOKING_TIME).alias(BOOKING_TIME))
+
+
 def fact_order():
     """Sort keys of the fact: earliest booking (nulls last), then the twelve measures."""
     return ascending_nulls_last([BOOKING_TIME, *FACT_MEASURES])
