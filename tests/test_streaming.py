@@ -86,3 +86,31 @@ def test_ride_dedup_and_city_feed_streams_equal_batch(spark, small_folder, scrat
         assert len(merge.table.versions()) > 1
     assert difference(dedup.current().collect(), jobs.dedup_ride_stream(spark, small_folder).collect()) == ""
     assert difference(feed.current().collect(), jobs.city_change_feed(spark, small_folder).collect()) == ""
+
+
+def test_refresh_picks_up_messages_arriving_between_runs(spark, small_folder, scratch_dir):
+    layout = RefreshLayout(scratch_dir)
+    messages = read_dataset(spark, small_folder, "ride_messages")
+    early, late = messages.where("offset % 2 = 0"), messages.where("offset % 2 = 1")
+    topic = layout.path("topic")
+    early.repartition(2).write.parquet(topic)
+    read_dataset(spark, small_folder, "ride_history").repartition(2).write.parquet(layout.path("raw_ride_history"))
+
+    def run():
+        return refresh_star_schema(
+            spark, small_folder, scratch_dir, max_files_per_trigger=1, topic_stream=read_captured_topic(spark, topic, 1)
+        )
+
+    first = run()
+    partial_facts = first.tables()["fact"].count()
+    late.repartition(2).write.mode("append").parquet(topic)  # the rest of the topic arrives later
+    second = run()
+    assert second.tables()["fact"].count() > partial_facts
+    expected = {
+        "dim_booking": jobs.build_dim_booking,
+        "dim_location": jobs.build_dim_location,
+        "fact": jobs.build_fact_rides,
+    }
+    tables = second.tables()
+    for name, job in expected.items():
+        assert difference(tables[name].collect(), job(spark, small_folder).collect()) == "", name
