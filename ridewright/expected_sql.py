@@ -12,7 +12,7 @@ from functools import cache
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
-_REFERENCE = re.compile(r"\{([a-z_]+)\}")
+_MENTION = re.compile(r"\{([a-z_]+)\}")
 
 # Query name -> statement file (without .sql).
 QUERY_STATEMENTS = {
@@ -73,9 +73,9 @@ def statement(name: str) -> str:
     """The named statement with every ``{other}`` it mentions inlined as a subquery."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     body = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
-    return _REFERENCE.sub(lambda m: f"(\n{statement(m.group(1))}\n)", body).strip()
+    return _MENTION.sub(lambda m: f"(\n{statement(m.group(1))}\n)", body).strip()
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the datasets registered as views under their names."""
     return {query: statement(name) for query, name in QUERY_STATEMENTS.items()}

@@ -1,4 +1,4 @@
-"""Jobs without a reference statement, checked by their laws and by brute force."""
+"""Jobs without a DuckDB statement, checked by their laws and by brute force."""
 
 from __future__ import annotations
 
