@@ -1,8 +1,9 @@
 """The whole incremental refresh, run stage by stage with ``availableNow`` triggers.
 
 raw history (loaded once) and raw messages (ingested from the topic) ->
-staged rides (both flows in one query) -> wide table (watermarked, lookups
-re-read on every run) -> star schema (``foreachBatch`` merges, fact last).
+quarantine (messages that are not one JSON object) and staged rides (both
+flows in one query) -> wide table (watermarked, lookups re-read on every run)
+-> star schema (``foreachBatch`` merges, fact last).
 
 Every stage keeps its own checkpoint under ``<root>/_checkpoints``, so running
 the refresh again picks up only what arrived since, and a run interrupted at
@@ -20,7 +21,9 @@ from ridewright.schemas import OBT_SCHEMA
 from ridewright.sources.landing import load_once, table_exists
 from ridewright.sources.tables import RIDE_HISTORY, RIDE_MESSAGES, read_dataset, read_lookups
 from ridewright.sources.topic import read_captured_topic
+from ridewright.plans.checks import quarantined_payloads
 from ridewright.streaming.flows import (
+    RAW_MESSAGE_SCHEMA,
     append_stream,
     ingest_messages,
     run_to_end,
@@ -70,6 +73,10 @@ def refresh_star_schema(
         topic_stream = read_captured_topic(spark, layout.path("topic"), max_files_per_trigger)
     run_to_end(ingest_messages(topic_stream, layout.path("raw_ride_messages"), layout.checkpoint("ingest")))
 
+    # Messages that are not one JSON object also go to their own table, with the reason.
+    raw = stream_table(spark, layout.path("raw_ride_messages"), RAW_MESSAGE_SCHEMA, max_files_per_trigger)
+    run_to_end(append_stream(quarantined_payloads(raw), layout.path("quarantine"), layout.checkpoint("quarantine")))
+
     staged = staging_stream(
         spark, layout.path("raw_ride_history"), layout.path("raw_ride_messages"),
         max_files_per_trigger=max_files_per_trigger,
@@ -93,7 +100,7 @@ def table_sizes(spark: SparkSession, root: str, writer: StarSchemaRefresh) -> Da
     layout = RefreshLayout(root)
     parts = [
         spark.read.parquet(layout.path(name)).groupBy().count().selectExpr(f"'{name}' AS table", "count AS rows")
-        for name in ("stg_rides", "silver_obt")
+        for name in ("quarantine", "stg_rides", "silver_obt")
     ]
     parts += [table.row_count() for table in [m.table for m in writer.dimensions.values()] + [writer.location, writer.fact.table]]
     return reduce(DataFrame.unionByName, parts)

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridewright.operators.cdc import apply_scd1_to_touched_keys, apply_scd2
@@ -38,6 +39,9 @@ class KeyedMerge:
     null_keys_are_values: bool = False
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch; a batch already applied (replayed after a restart) is skipped."""
+        if batch_id in self.table.versions():
+            return
         merged = apply_scd1_to_touched_keys(
             self.table.latest_before(batch_id), self.changes(batch), self.keys, self.order, self.null_keys_are_values
         )
@@ -83,6 +87,20 @@ def city_change_feed(spark: SparkSession, path: str, read_city_map: Callable[[],
     )
 
 
+def latest_driver_merge(spark: SparkSession, path: str) -> KeyedMerge:
+    """Latest-wins driver upsert over staged rides, sequenced by booking time (``sequence``)."""
+    attrs = ["driver_name", "driver_rating", "driver_phone", "driver_license"]
+    return KeyedMerge(
+        VersionedTable(spark, path),
+        lambda batch: batch.where(F.col("driver_id").isNotNull() & F.col("booking_timestamp").isNotNull()).select(
+            "driver_id", *attrs, F.col("booking_timestamp").alias("sequence")
+        ),
+        ["driver_id"],
+        [F.col("sequence").desc(), *ascending_nulls_last(attrs)],
+        ["driver_id", *attrs, "sequence"],
+    )
+
+
 def merge_stream(stream: DataFrame, writer, checkpoint: str) -> StreamingQuery:
     """Run a ``foreachBatch`` writer over a stream until its input is drained."""
     return (
@@ -124,19 +142,23 @@ class StarSchemaRefresh:
         try:
             for merge in self.dimensions.values():
                 merge.apply(batch, batch_id)
-            rows = star.pickup_city_rows(batch, self.read_city_map())
-            history = apply_scd2(
-                self.location.latest_before(batch_id),
-                rows,
-                ["pickup_city_id"],
-                "city_updated_at",
-                ["pickup_city", "region", "state"],
-            ).select(*DIM_LOCATION, SCD2_START, SCD2_END)
-            self.location.write(history, batch_id)
+            if batch_id not in self.location.versions():
+                self._apply_location(batch, batch_id)
             self.fact.apply(batch, batch_id)
         finally:
             batch.unpersist()
 
+    def _apply_location(self, batch: DataFrame, batch_id: int) -> None:
+        rows = star.pickup_city_rows(batch, self.read_city_map())
+        history = apply_scd2(
+            self.location.latest_before(batch_id),
+            rows,
+            ["pickup_city_id"],
+            "city_updated_at",
+            ["pickup_city", "region", "state"],
+        ).select(*DIM_LOCATION, SCD2_START, SCD2_END)
+        self.location.write(history, batch_id)
+
     def tables(self) -> dict[str, DataFrame | None]:
         """Current public rows of each target."""
         out = {name: merge.current() for name, merge in self.dimensions.items()}

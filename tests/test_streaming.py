@@ -60,15 +60,36 @@ def test_refresh_equals_batch_and_survives_rerun(spark, small_folder, scratch_di
 
 
 def test_replayed_batch_changes_nothing(spark, small_folder, scratch_dir):
+    from ridewright.streaming.star_refresh import StarSchemaRefresh
+
     writer = _run(spark, small_folder, scratch_dir)
     before = _tables(writer)
     obt = spark.read.parquet(RefreshLayout(scratch_dir).path("silver_obt"))
     last = writer.fact.table.versions()[-1]
-    writer(obt.limit(50), last)  # the same rows arrive again under the last batch id
-    writer(obt, last)
-    after = _tables(writer)
-    for name in before:
-        assert difference(after[name], before[name]) == "", name
+    restarted = StarSchemaRefresh(spark, writer.root, writer.read_city_map)
+    restarted(obt.limit(50), last)  # a restart replays the last batch: already applied, skipped
+    for name, rows in _tables(restarted).items():
+        assert difference(rows, before[name]) == "", name
+    restarted(obt, last + 1)  # every ride again as a new batch: merges change nothing
+    for name, rows in _tables(restarted).items():
+        assert difference(rows, before[name]) == "", name
+    quarantined = spark.read.parquet(RefreshLayout(scratch_dir).path("quarantine"))
+    assert difference(quarantined.collect(), jobs.quarantine_bad_payloads(spark, small_folder).collect()) == ""
+
+
+def test_latest_driver_upsert_stream_equals_batch(spark, small_folder, scratch_dir):
+    from ridewright.schemas import RIDE_SCHEMA
+    from ridewright.streaming.flows import run_to_end, stream_table
+    from ridewright.streaming.star_refresh import latest_driver_merge, merge_stream
+
+    staged_path = f"{scratch_dir}/staged"
+    jobs.stage_rides(spark, small_folder).repartition(BATCH_FILES).write.parquet(staged_path)
+    merge = latest_driver_merge(spark, f"{scratch_dir}/drivers")
+    for _ in range(2):  # the second run restarts from the checkpoint and finds nothing new
+        stream = stream_table(spark, staged_path, RIDE_SCHEMA, max_files_per_trigger=1)
+        run_to_end(merge_stream(stream, merge, f"{scratch_dir}/_cp/drivers"))
+    assert len(merge.table.versions()) == BATCH_FILES
+    assert difference(merge.current().collect(), jobs.driver_latest_scd1(spark, small_folder).collect()) == ""
 
 
 def test_ride_dedup_and_city_feed_streams_equal_batch(spark, small_folder, scratch_dir):
