@@ -12,11 +12,14 @@ functions themselves do not change.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "batch"
+_VERSION_DIR = re.compile(rf"/{VERSION_COLUMN}=(\d+)/")
 
 
 class VersionedTable:
@@ -30,7 +33,7 @@ class VersionedTable:
     def versions(self) -> list[int]:
         """Batch ids with a written version, ascending.
 
-        Listed from storage once (one small metadata job), then kept up to date
+        Listed from storage once (the driver's file listing), then kept up to date
         by this object's own writes; a restarted writer lists again.
         """
         if self._versions is None:
@@ -38,13 +41,13 @@ class VersionedTable:
         return sorted(self._versions)
 
     def _listed(self) -> list[int]:
+        """Batch ids found in the folder listing Spark makes when it opens the table (no job)."""
         try:
-            listing = self.spark.read.parquet(self.path)
+            files = self.spark.read.parquet(self.path).inputFiles()
         except AnalysisException:
             return []
-        if VERSION_COLUMN not in listing.columns:
-            return []
-        return [r[0] for r in listing.select(VERSION_COLUMN).distinct().collect()]
+        found = (_VERSION_DIR.search(f) for f in files)
+        return sorted({int(m.group(1)) for m in found if m})
 
     def read_version(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{VERSION_COLUMN}={batch_id}")
