@@ -32,7 +32,6 @@ from ridewright.streaming.flows import (
     wide_table_stream,
 )
 from ridewright.streaming.star_refresh import StarSchemaRefresh, merge_stream
-from ridewright.streaming.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
