@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ridewright.functions.timestamps import parse_instant
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest lookup, in rows, that is shipped whole to every task (a few MB for
+# lookup rows, in line with Spark's own 10 MB broadcast threshold).
+BROADCAST_MAX_ROWS = 100_000
 
 
 def typed_city_map(city_map: DataFrame) -> DataFrame:
