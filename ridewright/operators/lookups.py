@@ -74,12 +74,15 @@ def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {name: fresh[name] if name in fresh else _MEASURED[keys[name]] for name in tables}
 
 
-def small_tables(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> set[str]:
-    """Names of the tables whose measured row count is within ``max_rows``."""
-    return {name for name, n in row_counts(tables).items() if n <= max_rows}
+def small_tables(tables: dict[str, DataFrame], max_rows: int | None = None) -> set[str]:
+    """Names of the tables whose measured row count is within ``max_rows``
+    (``BROADCAST_MAX_ROWS`` when not given).
+    """
+    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return {name for name, n in row_counts(tables).items() if n <= bound}
 
 
-def broadcast_if_small(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
+def broadcast_if_small(tables: dict[str, DataFrame], max_rows: int | None = None) -> dict[str, DataFrame]:
     """Mark each table for broadcast when its measured row count is within ``max_rows``."""
     small = small_tables(tables, max_rows)
     return {name: F.broadcast(df) if name in small else df for name, df in tables.items()}

@@ -52,3 +52,22 @@ def test_reports_aggregate_partially_before_exchanging(spark, small_folder):
     plan = plan_text(jobs.passenger_ride_counts(spark, small_folder)).split("\n\n")[0]
     top = plan.splitlines()[1:5]  # after the "== Physical Plan ==" header
     assert "HashAggregate" in top[1] and "Exchange" in top[2] and "HashAggregate" in top[3]
+
+
+def test_lookups_beyond_the_bound_are_not_forced_into_broadcast(spark, small_folder, monkeypatch):
+    from ridewright.operators import lookups
+
+    expected = jobs.enrich_rides_obt(spark, small_folder).collect()
+    monkeypatch.setattr(lookups, "BROADCAST_MAX_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.enrich_rides_obt(spark, small_folder)
+        tree = plan_text(df).split("\n\n")[0]
+        assert "BroadcastHashJoin" not in tree and "SortMergeJoin" in tree
+        from rows import difference
+
+        assert difference(df.collect(), expected) == ""
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
