@@ -118,3 +118,35 @@ def load_once(source: DataFrame, target: str) -> bool:
         return False
     source.write.mode("ignore").parquet(target)
     return True
+
+
+def load_landed_datasets(
+    spark: SparkSession,
+    report: LandingReport,
+    landing_folder: str,
+    raw_folder: str,
+    schemas: dict,
+    load_once_names: tuple[str, ...] = ("ride_history",),
+) -> DataFrame:
+    """Load every landed dataset of a landing run into its raw table.
+
+    Names in ``load_once_names`` are loaded only if their raw table does not
+    exist yet; every other landed dataset (the lookups) is appended whole as a
+    new snapshot. Each landed file is read back as JSON Lines with the
+    dataset's known schema (``schemas``), so no inference pass is needed.
+    Returns (table_name, rows_loaded, rows_total) per landed dataset; a skipped
+    load reports 0 rows loaded.
+    """
+    rows = []
+    for name, landed, _ in report.rows:
+        if not landed or name not in schemas:
+            continue
+        snapshot = read_json_dataset(spark, f"{landing_folder.rstrip('/')}/{name}", schema=schemas[name])
+        target = f"{raw_folder.rstrip('/')}/{name}"
+        if name in load_once_names:
+            written = load_once(snapshot, target)
+            total = spark.read.parquet(target).count()
+            rows.append((name, total if written else 0, total))
+        else:
+            rows.append((name, *append_snapshot(snapshot, target)))
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_total bigint")

@@ -123,3 +123,21 @@ def test_command_line_lists_every_job():
     from ridewright.__main__ import available_jobs
 
     assert {"fact_current_region", "refresh_star_schema", "stage_rides"} <= set(available_jobs())
+
+
+def test_landed_files_load_into_raw_tables(spark, small_folder, scratch_dir):
+    from ridewright.schemas import DATASET_SCHEMAS
+
+    manifest = landing.read_manifest(spark, dataset_path(small_folder, "dataset_manifest"))
+    report = landing.land_datasets(spark, manifest, small_folder, f"{scratch_dir}/landing", fail_on_missing=False)
+    for _ in range(2):  # a second run appends the lookups again and leaves the history alone
+        loads = landing.load_landed_datasets(
+            spark, report, f"{scratch_dir}/landing", f"{scratch_dir}/raw", DATASET_SCHEMAS
+        ).collect()
+    counts = {r["table_name"]: (r["rows_loaded"], r["rows_total"]) for r in loads}
+    city = read_dataset(spark, small_folder, "city_map")
+    history = read_dataset(spark, small_folder, "ride_history")
+    assert counts["city_map"] == (city.count(), 2 * city.count())
+    assert counts["ride_history"] == (0, history.count())
+    assert difference(spark.read.parquet(f"{scratch_dir}/raw/ride_history").collect(), history.collect()) == ""
+    assert difference(spark.read.parquet(f"{scratch_dir}/raw/city_map").collect(), city.union(city).collect()) == ""
