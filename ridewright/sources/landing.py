@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridewright.schemas import LOOKUPS
 from ridewright.sources.tables import dataset_path
 
 
@@ -126,16 +127,17 @@ def load_landed_datasets(
     landing_folder: str,
     raw_folder: str,
     schemas: dict,
-    load_once_names: tuple[str, ...] = ("ride_history",),
+    snapshot_names: tuple[str, ...] = tuple(LOOKUPS),
 ) -> DataFrame:
     """Load every landed dataset of a landing run into its raw table.
 
-    Names in ``load_once_names`` are loaded only if their raw table does not
-    exist yet; every other landed dataset (the lookups) is appended whole as a
-    new snapshot. Each landed file is read back as JSON Lines with the
-    dataset's known schema (``schemas``), so no inference pass is needed.
-    Returns (table_name, rows_loaded, rows_total) per landed dataset; a skipped
-    load reports 0 rows loaded.
+    Names in ``snapshot_names`` (the lookups) are appended whole as a new
+    snapshot on every run; every other landed dataset (the ride history, or
+    anything else listed) is loaded only if its raw table does not exist yet, so
+    a rerun never duplicates it. Each landed file is read back as JSON Lines
+    with the dataset's known schema (``schemas``), so no inference pass is
+    needed. Returns (table_name, rows_loaded, rows_total) per landed dataset; a
+    skipped load reports 0 rows loaded.
     """
     rows = []
     for name, landed, _ in report.rows:
@@ -143,10 +145,10 @@ def load_landed_datasets(
             continue
         snapshot = read_json_dataset(spark, f"{landing_folder.rstrip('/')}/{name}", schema=schemas[name])
         target = f"{raw_folder.rstrip('/')}/{name}"
-        if name in load_once_names:
+        if name in snapshot_names:
+            rows.append((name, *append_snapshot(snapshot, target)))
+        else:
             written = load_once(snapshot, target)
             total = spark.read.parquet(target).count()
             rows.append((name, total if written else 0, total))
-        else:
-            rows.append((name, *append_snapshot(snapshot, target)))
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_total bigint")

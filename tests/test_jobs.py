@@ -128,9 +128,10 @@ def test_command_line_lists_every_job():
 def test_landed_files_load_into_raw_tables(spark, small_folder, scratch_dir):
     from ridewright.schemas import DATASET_SCHEMAS
 
-    manifest = landing.read_manifest(spark, dataset_path(small_folder, "dataset_manifest"))
+    listed = landing.read_manifest(spark, dataset_path(small_folder, "dataset_manifest"))
+    manifest = listed.union(spark.createDataFrame([("ride_messages",)], "file string"))
     report = landing.land_datasets(spark, manifest, small_folder, f"{scratch_dir}/landing", fail_on_missing=False)
-    for _ in range(2):  # a second run appends the lookups again and leaves the history alone
+    for _ in range(2):  # a second run appends the lookups again and loads nothing else twice
         loads = landing.load_landed_datasets(
             spark, report, f"{scratch_dir}/landing", f"{scratch_dir}/raw", DATASET_SCHEMAS
         ).collect()
@@ -139,5 +140,6 @@ def test_landed_files_load_into_raw_tables(spark, small_folder, scratch_dir):
     history = read_dataset(spark, small_folder, "ride_history")
     assert counts["city_map"] == (city.count(), 2 * city.count())
     assert counts["ride_history"] == (0, history.count())
+    assert counts["ride_messages"] == (0, read_dataset(spark, small_folder, "ride_messages").count())
     assert difference(spark.read.parquet(f"{scratch_dir}/raw/ride_history").collect(), history.collect()) == ""
     assert difference(spark.read.parquet(f"{scratch_dir}/raw/city_map").collect(), city.union(city).collect()) == ""
