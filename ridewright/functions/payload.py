@@ -31,9 +31,25 @@ def decode_value(value: Column | str = "value") -> Column:
     return v.cast("string")
 
 
+# Spark's JSON reader stops after the first value and accepts single quotes and
+# NaN; these options plus the wrapping below make the validity test strict.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(text: Column) -> Column:
+    """True when the text is exactly one valid JSON value, surrounding white space allowed.
+
+    The text is wrapped as ``[<text>,0]`` and read as an array: only a single
+    valid value gives exactly two elements. Trailing junk (``{...} x``), a second
+    value (``{...}{...}``) or broken text makes the array unreadable or longer.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT)
+    return F.coalesce(F.size(wrapped) == 2, F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (``{}`` included), false otherwise or for null."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is exactly one JSON object (``{}`` included), false otherwise or for null."""
+    return F.coalesce(text.rlike(r"^\s*\{") & is_json(text), F.lit(False))
 
 
 def parse_ride_payload(
@@ -41,17 +57,12 @@ def parse_ride_payload(
 ) -> DataFrame:
     """``keep`` columns of ``df``, then the 43 typed ride columns parsed from ``text``.
 
-    Every ride column is null unless the text is one JSON object. The JSON is
-    parsed once per row into a struct; Spark keeps that projection separate
+    Every ride column is null unless the text is exactly one JSON object. The
+    JSON is parsed into one struct per row; Spark keeps that projection separate
     instead of repeating the parse per field.
     """
     keep = keep or []
-    # Only text opening with '{' can be an object. Anything else (arrays, scalars,
-    # junk) gets no struct; an opened but broken object parses to all nulls. So
-    # one JSON pass per row suffices here; ``is_json_object`` is the exact test.
-    parsed = df.select(
-        *keep, F.when(text.rlike(r"^\s*\{"), F.from_json(text, PAYLOAD_SCHEMA)).alias("__ride")
-    )
+    parsed = df.select(*keep, F.when(is_json_object(text), F.from_json(text, PAYLOAD_SCHEMA)).alias("__ride"))
     fields = [
         (parse_ride_time(F.col("__ride.booking_timestamp"), strict=strict_times) if n == "booking_timestamp"
          else F.col(f"__ride.{n}")).alias(n)
@@ -72,8 +83,8 @@ def payload_problem(value: Column | str = "value") -> Column:
     return (
         F.when(v.isNull(), F.lit(PROBLEM_NULL))
         .when(F.octet_length(v) == 0, F.lit(PROBLEM_EMPTY))
-        .when(F.json_object_keys(text).isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNull(), F.lit(PROBLEM_INVALID))
+        .when(is_json_object(text), F.lit(None).cast("string"))
+        .when(~is_json(text), F.lit(PROBLEM_INVALID))
         .otherwise(F.lit(PROBLEM_NOT_OBJECT))
     )
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 # Ride time text accepted by the lenient parser: calendar date, 'T' or one space,
 # hh:mm:ss, an optional fraction of up to six digits and an optional trailing Z.
-RIDE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+# ``\z`` is the very end of the text (``$`` would also match before a final line feed).
+RIDE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?\z"
 
 # Text layout the producer writes: microseconds always, zone never.
 ISO_MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

@@ -75,15 +75,12 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     rides = parse_messages(messages, keep=["value", "topic", "partition", "offset", "timestamp"]).where(
         F.col("ride_id").isNotNull()
     ).select("value", "topic", "partition", "offset", "timestamp")
-    firsts = rides.groupBy(F.col("value").alias("f_value")).agg(
-        F.min(F.struct("timestamp", "partition", "offset")).alias("first")
-    )
+    position = ["timestamp", "partition", "offset"]
+    # Smallest position first, a missing field ordering after any value.
+    ordered = F.struct(*[e for c in position for e in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))])
+    firsts = rides.groupBy(F.col("value").alias("f_value")).agg(F.min(ordered).alias("first"))
     joined = rides.join(firsts, F.col("value") == F.col("f_value"))
-    is_first = (
-        (F.col("timestamp") == F.col("first.timestamp"))
-        & (F.col("partition") == F.col("first.partition"))
-        & (F.col("offset") == F.col("first.offset"))
-    )
+    is_first = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"first.{c}")) for c in position])
     return joined.where(~is_first).select(
         "topic",
         "partition",

@@ -107,6 +107,7 @@ def test_ride_time_parsing(spark):
         ("yesterday", None),
         ("", None),
         ("2026-01-20", None),
+        ("2026-01-20T01:20:39\n", None),
         (None, None),
     ]
     df = spark.createDataFrame([(c,) for c, _ in cases], "t string")
@@ -138,10 +139,12 @@ def test_text_clean_up(spark):
 
 
 def test_payload_problems(spark):
-    values = [None, b"", b"null", b"{}", b'{"ride_id": "', b"not json", b"[1]", b'  {"a": 1}  ', b'"text"']
+    values = [None, b"", b"null", b"{}", b'{"ride_id": "', b"not json", b"[1]", b'  {"a": 1}  ', b'"text"',
+              b'{"a": 1} x', b'{"a": 1}{"a": 2}', b"{'a': 1}", b'{"a": 1}]', b"   ", b'{"a": NaN}']
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     reasons = [r[0] for r in df.select(payload_problem("value")).collect()]
-    assert reasons == ["null", "empty", "not_object", None, "invalid", "invalid", "not_object", None, "not_object"]
+    assert reasons == ["null", "empty", "not_object", None, "invalid", "invalid", "not_object", None, "not_object",
+                       "invalid", "invalid", "invalid", "invalid", "invalid", "invalid"]
 
 
 def test_message_parsing_is_permissive(spark):
@@ -151,6 +154,7 @@ def test_message_parsing_is_permissive(spark):
         b'{"ride_id": "r2", "vehicle_type_id": "17", "pickup_city_id": 1.5, "booking_timestamp": "bad"}',
         b'{"Ride_ID": "r3", "extra": 1}',
         b'[{"ride_id": "r4"}]',
+        b'{"ride_id": "r5"} trailing text',
     ]
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     rows = parse_messages(df).select("ride_id", "vehicle_type_id", "pickup_city_id", "booking_timestamp").collect()
@@ -159,6 +163,7 @@ def test_message_parsing_is_permissive(spark):
         ("r2", None, None, None),
         (None, None, None, None),
         (None, None, None, None),
+        (None, None, None, None),
     ]
 
 
