@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ridewright.functions.timestamps import ISO_MICROS_FORMAT, format_iso, parse_ride_time
 from ridewright.schemas import RIDE_COLUMNS, RIDE_FIELDS
@@ -53,22 +53,31 @@ def is_json_object(text: Column) -> Column:
 
 
 def parse_ride_payload(
-    df: DataFrame, text: Column, keep: list[str] | None = None, strict_times: bool = False
+    df: DataFrame,
+    text: Column,
+    keep: list[str] | None = None,
+    strict_times: bool = False,
+    object_flag: str | None = None,
 ) -> DataFrame:
     """``keep`` columns of ``df``, then the 43 typed ride columns parsed from ``text``.
 
-    Every ride column is null unless the text is exactly one JSON object. The
-    JSON is parsed into one struct per row; Spark keeps that projection separate
-    instead of repeating the parse per field.
+    Every ride column is null unless the text is exactly one JSON object. One
+    strict parse per row does both jobs: the text is read as ``[<text>,{}]``,
+    an array of rides, which has exactly two elements only when the text is a
+    single valid JSON value; the first element is the ride. With
+    ``object_flag`` the result also carries that test as a boolean column.
     """
     keep = keep or []
-    parsed = df.select(*keep, F.when(is_json_object(text), F.from_json(text, PAYLOAD_SCHEMA)).alias("__ride"))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(PAYLOAD_SCHEMA), _STRICT)
+    one_object = F.coalesce(text.rlike(r"^\s*\{") & (F.size(wrapped) == 2), F.lit(False))
+    flag = [one_object.alias(object_flag)] if object_flag else []
+    parsed = df.select(*keep, F.when(one_object, wrapped.getItem(0)).alias("__ride"), *flag)
     fields = [
         (parse_ride_time(F.col("__ride.booking_timestamp"), strict=strict_times) if n == "booking_timestamp"
          else F.col(f"__ride.{n}")).alias(n)
         for n in RIDE_COLUMNS
     ]
-    return parsed.select(*keep, *fields)
+    return parsed.select(*keep, *fields, *([object_flag] if object_flag else []))
 
 
 def payload_problem(value: Column | str = "value") -> Column:

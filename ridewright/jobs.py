@@ -12,12 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewright.functions.payload import payload_problem
 from ridewright.operators.lookups import latest_versions, typed_city_map
 from ridewright.plans import checks, history, producer, reports, star
 from ridewright.plans.staging import parse_messages, stage_rides as staged
 from ridewright.plans.wide import enrich_rides, enrich_rides_with, keep_ride_columns_after_type_make
-from ridewright.schemas import RIDE_COLUMNS
 from ridewright.session import run_dir, use_utc
 from ridewright.sources import landing
 from ridewright.sources.tables import (
@@ -152,11 +150,7 @@ def latest_city_versions(spark: SparkSession, folder: str) -> DataFrame:
 def parse_ride_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message parsed to 43 ride columns beside its topic position, with parse_ok."""
     msgs = RideData(spark, folder).messages
-    parsed = parse_messages(
-        msgs.withColumn("parse_ok", payload_problem("value").isNull()),
-        keep=["topic", "partition", "offset", "timestamp", "parse_ok"],
-    )
-    return parsed.select("topic", "partition", "offset", "timestamp", *RIDE_COLUMNS, "parse_ok")
+    return parse_messages(msgs, keep=["topic", "partition", "offset", "timestamp"], object_flag="parse_ok")
 
 
 def stage_rides(spark: SparkSession, folder: str) -> DataFrame:

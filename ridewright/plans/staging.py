@@ -29,12 +29,15 @@ def stage_history(history: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def parse_messages(messages: DataFrame, keep: list[str] | None = None, strict: bool = False) -> DataFrame:
+def parse_messages(
+    messages: DataFrame, keep: list[str] | None = None, strict: bool = False, object_flag: str | None = None
+) -> DataFrame:
     """``keep`` envelope columns, then the 43 ride columns parsed from each message value.
 
     A value that is not one JSON object gives 43 nulls; nothing is dropped.
+    ``object_flag`` names an extra boolean column telling whether it was one.
     """
-    return parse_ride_payload(messages, decode_value("value"), keep=keep, strict_times=strict)
+    return parse_ride_payload(messages, decode_value("value"), keep=keep, strict_times=strict, object_flag=object_flag)
 
 
 def stage_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
