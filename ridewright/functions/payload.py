@@ -68,10 +68,13 @@ def parse_ride_payload(
     ``object_flag`` the result also carries that test as a boolean column.
     """
     keep = keep or []
+    # The parse gets its own projection so that it runs once per row: Spark keeps
+    # a non-trivial expression used twice below in a separate step.
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(PAYLOAD_SCHEMA), _STRICT)
-    one_object = F.coalesce(text.rlike(r"^\s*\{") & (F.size(wrapped) == 2), F.lit(False))
+    read = df.select(*keep, text.rlike(r"^\s*\{").alias("__opens"), wrapped.alias("__rides"))
+    one_object = F.coalesce(F.col("__opens") & (F.size("__rides") == 2), F.lit(False))
     flag = [one_object.alias(object_flag)] if object_flag else []
-    parsed = df.select(*keep, F.when(one_object, wrapped.getItem(0)).alias("__ride"), *flag)
+    parsed = read.select(*keep, F.when(one_object, F.col("__rides").getItem(0)).alias("__ride"), *flag)
     fields = [
         (parse_ride_time(F.col("__ride.booking_timestamp"), strict=strict_times) if n == "booking_timestamp"
          else F.col(f"__ride.{n}")).alias(n)
