@@ -95,9 +95,9 @@ def payload_problem(value: Column | str = "value") -> Column:
     return (
         F.when(v.isNull(), F.lit(PROBLEM_NULL))
         .when(F.octet_length(v) == 0, F.lit(PROBLEM_EMPTY))
-        .when(is_json_object(text), F.lit(None).cast("string"))
         .when(~is_json(text), F.lit(PROBLEM_INVALID))
-        .otherwise(F.lit(PROBLEM_NOT_OBJECT))
+        .when(~text.rlike(r"^\s*\{"), F.lit(PROBLEM_NOT_OBJECT))
+        .otherwise(F.lit(None).cast("string"))
     )
 
 
