@@ -36,23 +36,25 @@ def build_session(master: str | None = None, app_name: str = "ridewright", **con
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for files a job writes: ``spark.checkpoint.dir``.
 
-    On a cluster this must be set: executors on other machines have to see what
-    one job writes and the next one reads. Only a local session without the
-    setting gets a fresh temporary folder, which is then recorded in the session
-    so later calls agree.
+    On a cluster it must be set (at session start): executors on other machines
+    have to see what one job writes and the next one reads. The context's
+    checkpoint folder is used when only that was set. Only a local session with
+    neither gets a fresh temporary folder, which becomes its checkpoint folder so
+    that later calls agree.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    existing = context.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="ridewright-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ridewright-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -44,6 +44,40 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
         return False
 
 
+def write_completed(spark: SparkSession, path: str) -> bool:
+    """Whether a batch write to ``path`` finished: its committer left a ``_SUCCESS`` marker.
+
+    A write interrupted part-way leaves a folder without one (possibly with some
+    files in it), which must not be taken for a finished table.
+    """
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
+        return True
+    except AnalysisException:
+        return False
+
+
+class UnfinishedTable(RuntimeError):
+    """Raised when a write-once target holds files but no finished write."""
+
+
+def write_once(df: DataFrame, target: str) -> bool:
+    """Write ``df`` as Parquet to ``target`` unless a finished write is already there.
+
+    Returns True when written now, False when a finished table was found. A
+    folder left by an interrupted write is reported, never overwritten or taken
+    as complete: deleting it is for whoever knows what it holds.
+    """
+    spark = df.sparkSession
+    if write_completed(spark, target):
+        return False
+    try:
+        df.write.mode("errorifexists").parquet(target)
+    except AnalysisException as error:
+        raise UnfinishedTable(f"{target} holds an unfinished earlier write; remove it to load again") from error
+    return True
+
+
 class MissingDatasets(RuntimeError):
     """Raised after landing when listed datasets were not found at the source."""
 
@@ -113,12 +147,8 @@ def append_snapshot(snapshot: DataFrame, target: str) -> tuple[int, int]:
 
 
 def load_once(source: DataFrame, target: str) -> bool:
-    """Write ``source`` to ``target`` only when no table is there yet; True when written."""
-    spark = source.sparkSession
-    if table_exists(spark, target):
-        return False
-    source.write.mode("ignore").parquet(target)
-    return True
+    """Write ``source`` to ``target`` only when no finished table is there yet; True when written."""
+    return write_once(source, target)
 
 
 def load_landed_datasets(

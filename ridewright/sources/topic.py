@@ -42,20 +42,24 @@ def topic_options(
         "kafka.request.timeout.ms": str(CONSUMER_TIMEOUT_MS),
         "kafka.session.timeout.ms": str(CONSUMER_TIMEOUT_MS),
     }
-    jaas = spark.conf.get(jaas_config_key, None)
-    if jaas:
-        options.update(
-            {
-                "kafka.security.protocol": "SASL_SSL",
-                "kafka.sasl.mechanism": "PLAIN",
-                "kafka.sasl.jaas.config": jaas,
-            }
-        )
+    options.update(login_options(spark, jaas_config_key))
     if min_partitions:
         options["minPartitions"] = str(min_partitions)
     return options
 
 
+def login_options(spark: SparkSession, jaas_config_key: str = "spark.ridewright.topic.jaas") -> dict[str, str]:
+    """SASL_SSL with PLAIN login when the Spark setting ``jaas_config_key`` holds the login; else none."""
+    jaas = spark.conf.get(jaas_config_key, None)
+    if not jaas:
+        return {}
+    return {
+        "kafka.security.protocol": "SASL_SSL",
+        "kafka.sasl.mechanism": "PLAIN",
+        "kafka.sasl.jaas.config": jaas,
+    }
+
+
 def read_topic(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """The live topic as a streaming DataFrame of broker messages."""
     return spark.readStream.format("kafka").options(**options).load()
@@ -79,13 +83,23 @@ def ride_messages(rides: DataFrame) -> DataFrame:
     return rides.select(F.lit(None).cast("binary").alias("key"), encode_ride().alias("value"))
 
 
-def publish(rides: DataFrame, bootstrap_servers: str, topic: str, extra_options: dict[str, str] | None = None) -> None:
-    """Send every ride to the topic with Spark's Kafka sink; a failed send fails the job."""
+def publish(
+    rides: DataFrame,
+    bootstrap_servers: str,
+    topic: str,
+    extra_options: dict[str, str] | None = None,
+    jaas_config_key: str = "spark.ridewright.topic.jaas",
+) -> None:
+    """Send every ride to the topic with Spark's Kafka sink; a failed send fails the job.
+
+    The login comes from the Spark setting ``jaas_config_key``, as for reading.
+    """
     (
         ride_messages(rides)
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
+        .options(**login_options(rides.sparkSession, jaas_config_key))
         .options(**(extra_options or {}))
         .save()
     )

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewright.schemas import OBT_SCHEMA
-from ridewright.sources.landing import load_once, table_exists
+from ridewright.sources.landing import load_once, write_once
 from ridewright.sources.tables import RIDE_HISTORY, RIDE_MESSAGES, read_dataset, read_lookups
 from ridewright.sources.topic import read_captured_topic
 from ridewright.plans.checks import quarantined_payloads
@@ -49,8 +49,7 @@ class RefreshLayout:
 
 def capture_topic(spark: SparkSession, source_folder: str, topic_path: str) -> None:
     """Offline stand-in for the broker: the captured messages as a topic folder (written once)."""
-    if not table_exists(spark, topic_path):
-        read_dataset(spark, source_folder, RIDE_MESSAGES).write.parquet(topic_path)
+    write_once(read_dataset(spark, source_folder, RIDE_MESSAGES), topic_path)
 
 
 def refresh_star_schema(

@@ -143,3 +143,24 @@ def test_landed_files_load_into_raw_tables(spark, small_folder, scratch_dir):
     assert counts["ride_messages"] == (0, read_dataset(spark, small_folder, "ride_messages").count())
     assert difference(spark.read.parquet(f"{scratch_dir}/raw/ride_history").collect(), history.collect()) == ""
     assert difference(spark.read.parquet(f"{scratch_dir}/raw/city_map").collect(), city.union(city).collect()) == ""
+
+
+def test_write_once_refuses_a_folder_left_by_an_interrupted_write(spark, small_folder, scratch_dir):
+    import os
+
+    history = read_dataset(spark, small_folder, "ride_history")
+    partial = f"{scratch_dir}/partial"
+    os.makedirs(f"{partial}/_temporary")  # what an interrupted write leaves behind
+    with pytest.raises(landing.UnfinishedTable):
+        landing.load_once(history, partial)
+    finished = f"{scratch_dir}/finished"
+    assert landing.load_once(history, finished) is True
+    assert landing.write_completed(spark, finished) and not landing.write_completed(spark, partial)
+    assert landing.load_once(history, finished) is False
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from ridewright.session import run_dir, shared_dir
+
+    assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert run_dir(spark, "job").startswith(shared_dir(spark) + "/job-")
