@@ -3,54 +3,67 @@
 Parquet tables cannot be merged into in place, and a query may not overwrite
 a path it reads. So a ``foreachBatch`` writer reads the newest version written
 by an *earlier* batch, merges the batch's changes into it, and writes the
-result to ``<target>/batch=<id>``. Replaying a batch after a failure reads the
-same earlier version and overwrites its own folder with the same rows; readers
-always take the newest complete version. Every version is a full copy, so for
-very large targets a table format with MERGE is the better store; the merge
-functions themselves do not change.
+result to a fresh folder ``<target>/batch=<id>/attempt=<unique>``. Only an
+attempt whose write finished (Spark's ``_SUCCESS`` marker) counts as a
+version; an attempt cut short by a failure is ignored, never deleted, and the
+replayed batch writes a new attempt. A batch that already has a finished
+version is not applied again. Every version is a full copy, so for very large
+targets a table format with MERGE is the better store; the merge functions
+themselves do not change.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridewright.sources.landing import write_completed
+
 VERSION_COLUMN = "batch"
-_VERSION_DIR = re.compile(rf"/{VERSION_COLUMN}=(\d+)/")
+_ATTEMPT_DIR = re.compile(rf"/{VERSION_COLUMN}=(\d+)/attempt=([0-9a-f]+)/")
 
 
 class VersionedTable:
-    """A table stored as ``<path>/batch=<id>`` folders, the newest being current."""
+    """A table stored as ``<path>/batch=<id>/attempt=<unique>`` folders, the newest finished one current."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._versions: set[int] | None = None
+        self._finished: dict[int, str] | None = None
 
-    def versions(self) -> list[int]:
-        """Batch ids with a written version, ascending.
+    def _folder(self, batch_id: int, attempt: str) -> str:
+        return f"{self.path}/{VERSION_COLUMN}={batch_id}/attempt={attempt}"
 
-        Listed from storage once (the driver's file listing), then kept up to date
-        by this object's own writes; a restarted writer lists again.
-        """
-        if self._versions is None:
-            self._versions = set(self._listed())
-        return sorted(self._versions)
-
-    def _listed(self) -> list[int]:
-        """Batch ids found in the folder listing Spark makes when it opens the table (no job)."""
+    def _listed(self) -> dict[int, str]:
+        """Finished attempts found in the folder listing Spark makes when it opens the table (no job)."""
         try:
-            files = self.spark.read.parquet(self.path).inputFiles()
+            files = self.spark.read.option("recursiveFileLookup", "true").parquet(self.path).inputFiles()
         except AnalysisException:
-            return []
-        found = (_VERSION_DIR.search(f) for f in files)
-        return sorted({int(m.group(1)) for m in found if m})
+            return {}
+        attempts = sorted({(int(m.group(1)), m.group(2)) for m in map(_ATTEMPT_DIR.search, files) if m})
+        finished: dict[int, str] = {}
+        for batch_id, attempt in attempts:
+            if batch_id not in finished and write_completed(self.spark, self._folder(batch_id, attempt)):
+                finished[batch_id] = attempt
+        return finished
+
+    def versions(self) -> list[int]:
+        """Batch ids with a finished version, ascending.
+
+        Listed from storage once, then kept up to date by this object's own
+        writes; a restarted writer lists again.
+        """
+        if self._finished is None:
+            self._finished = self._listed()
+        return sorted(self._finished)
 
     def read_version(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{VERSION_COLUMN}={batch_id}")
+        self.versions()
+        return self.spark.read.parquet(self._folder(batch_id, self._finished[batch_id]))
 
     def latest_before(self, batch_id: int | None = None) -> DataFrame | None:
         """The newest version written by a batch earlier than ``batch_id`` (any batch when None)."""
@@ -61,9 +74,11 @@ class VersionedTable:
         return self.latest_before(None)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{VERSION_COLUMN}={batch_id}")
+        """Write a new attempt for ``batch_id``; it becomes that batch's version once finished."""
+        attempt = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(self._folder(batch_id, attempt))
         self.versions()
-        self._versions.add(batch_id)
+        self._finished[batch_id] = attempt
 
     def row_count(self) -> DataFrame:
         """(table, rows) of the current version as a one-row DataFrame."""

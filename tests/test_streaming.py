@@ -135,3 +135,19 @@ def test_refresh_picks_up_messages_arriving_between_runs(spark, small_folder, sc
     tables = second.tables()
     for name, job in expected.items():
         assert difference(tables[name].collect(), job(spark, small_folder).collect()) == "", name
+
+
+def test_unfinished_version_is_ignored_and_replaced(spark, scratch_dir):
+    import os
+
+    from ridewright.streaming.versioned import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch_dir}/target")
+    table.write(spark.createDataFrame([(1,)], "x int"), 0)
+    # What a failure during batch 1's write leaves: an attempt folder without its marker.
+    spark.createDataFrame([(9,)], "x int").write.parquet(f"{scratch_dir}/target/batch=1/attempt=0abc")
+    os.remove(f"{scratch_dir}/target/batch=1/attempt=0abc/_SUCCESS")
+    restarted = VersionedTable(spark, f"{scratch_dir}/target")
+    assert restarted.versions() == [0]
+    restarted.write(spark.createDataFrame([(2,)], "x int"), 1)
+    assert [r[0] for r in VersionedTable(spark, f"{scratch_dir}/target").current().collect()] == [2]
