@@ -36,15 +36,24 @@ def decode_value(value: Column | str = "value") -> Column:
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _fingerprint(text: Column) -> Column:
+    """A value of the text that the text itself cannot contain by accident (its 64-bit hash)."""
+    return F.xxhash64(text).cast("string")
+
+
 def is_json(text: Column) -> Column:
     """True when the text is exactly one valid JSON value, surrounding white space allowed.
 
-    The text is wrapped as ``[<text>,0]`` and read as an array: only a single
-    valid value gives exactly two elements. Trailing junk (``{...} x``), a second
-    value (``{...}{...}``) or broken text makes the array unreadable or longer.
+    The text is wrapped as ``[<text>,"<fingerprint>"]`` and read as an array.
+    Only a single valid value gives exactly two elements with the fingerprint
+    second: trailing junk (``{...} x``), a second value (``{...}{...}``) or
+    broken text makes the array unreadable, and text that closes the array
+    early (``{...},{}]``) leaves its own element second instead.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT)
-    return F.coalesce(F.size(wrapped) == 2, F.lit(False))
+    wrapped = F.from_json(
+        F.concat(F.lit("["), text, F.lit(',"'), _fingerprint(text), F.lit('"]')), "array<string>", _STRICT
+    )
+    return F.coalesce((F.size(wrapped) == 2) & (wrapped.getItem(1) == _fingerprint(text)), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
@@ -62,17 +71,28 @@ def parse_ride_payload(
     """``keep`` columns of ``df``, then the 43 typed ride columns parsed from ``text``.
 
     Every ride column is null unless the text is exactly one JSON object. One
-    strict parse per row does both jobs: the text is read as ``[<text>,{}]``,
-    an array of rides, which has exactly two elements only when the text is a
-    single valid JSON value; the first element is the ride. With
-    ``object_flag`` the result also carries that test as a boolean column.
+    strict parse per row does both jobs: the text is read as
+    ``[<text>,{"ride_id":"<fingerprint>"}]``, an array of rides, which has
+    exactly two elements, the second carrying the text's fingerprint, only when
+    the text is a single valid JSON value (see ``is_json``); the first element is
+    the ride. With ``object_flag`` the result also carries that test as a
+    boolean column.
     """
     keep = keep or []
+    fingerprint = _fingerprint(text)
+    sentinel = F.concat(F.lit(',{"ride_id":"'), fingerprint, F.lit('"}]'))
+    wrapped = F.from_json(F.concat(F.lit("["), text, sentinel), ArrayType(PAYLOAD_SCHEMA), _STRICT)
     # The parse gets its own projection so that it runs once per row: Spark keeps
     # a non-trivial expression used twice below in a separate step.
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(PAYLOAD_SCHEMA), _STRICT)
-    read = df.select(*keep, text.rlike(r"^\s*\{").alias("__opens"), wrapped.alias("__rides"))
-    one_object = F.coalesce(F.col("__opens") & (F.size("__rides") == 2), F.lit(False))
+    read = df.select(
+        *keep, text.rlike(r"^\s*\{").alias("__opens"), fingerprint.alias("__fingerprint"), wrapped.alias("__rides")
+    )
+    one_object = F.coalesce(
+        F.col("__opens")
+        & (F.size("__rides") == 2)
+        & (F.col("__rides").getItem(1).getField("ride_id") == F.col("__fingerprint")),
+        F.lit(False),
+    )
     flag = [one_object.alias(object_flag)] if object_flag else []
     parsed = read.select(*keep, F.when(one_object, F.col("__rides").getItem(0)).alias("__ride"), *flag)
     fields = [

@@ -74,6 +74,8 @@ def write_once(df: DataFrame, target: str) -> bool:
     try:
         df.write.mode("errorifexists").parquet(target)
     except AnalysisException as error:
+        if "PATH_ALREADY_EXISTS" not in str(error):
+            raise
         raise UnfinishedTable(f"{target} holds an unfinished earlier write; remove it to load again") from error
     return True
 

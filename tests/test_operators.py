@@ -140,11 +140,13 @@ def test_text_clean_up(spark):
 
 def test_payload_problems(spark):
     values = [None, b"", b"null", b"{}", b'{"ride_id": "', b"not json", b"[1]", b'  {"a": 1}  ', b'"text"',
-              b'{"a": 1} x', b'{"a": 1}{"a": 2}', b"{'a': 1}", b'{"a": 1}]', b"   ", b'{"a": NaN}']
+              b'{"a": 1} x', b'{"a": 1}{"a": 2}', b"{'a': 1}", b'{"a": 1}]', b"   ", b'{"a": NaN}',
+              b'{"a": 1},{}]', b'{"a": 1},0]', b'{"a": 1},{}] junk {}']
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     reasons = [r[0] for r in df.select(payload_problem("value")).collect()]
     assert reasons == ["null", "empty", "not_object", None, "invalid", "invalid", "not_object", None, "not_object",
-                       "invalid", "invalid", "invalid", "invalid", "invalid", "invalid"]
+                       "invalid", "invalid", "invalid", "invalid", "invalid", "invalid",
+                       "invalid", "invalid", "invalid"]
 
 
 def test_message_parsing_is_permissive(spark):
@@ -155,6 +157,7 @@ def test_message_parsing_is_permissive(spark):
         b'{"Ride_ID": "r3", "extra": 1}',
         b'[{"ride_id": "r4"}]',
         b'{"ride_id": "r5"} trailing text',
+        b'{"ride_id": "r6"},{}]',
     ]
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     rows = parse_messages(df).select("ride_id", "vehicle_type_id", "pickup_city_id", "booking_timestamp").collect()
@@ -164,6 +167,7 @@ def test_message_parsing_is_permissive(spark):
         (None, None, None, None),
         (None, None, None, None),
         (None, None, None, None),
+        (None, None, None, None),
     ]
 
 
