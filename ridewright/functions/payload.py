@@ -56,11 +56,6 @@ def is_json(text: Column) -> Column:
     return F.coalesce((F.size(wrapped) == 2) & (wrapped.getItem(1) == _fingerprint(text)), F.lit(False))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object (``{}`` included), false otherwise or for null."""
-    return F.coalesce(text.rlike(r"^\s*\{") & is_json(text), F.lit(False))
-
-
 def parse_ride_payload(
     df: DataFrame,
     text: Column,

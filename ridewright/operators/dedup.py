@@ -34,11 +34,3 @@ def first_by_time(df: DataFrame, keys: list[str], time_col: str, tie_columns: li
     ascending with nulls last.
     """
     return first_per_key(df, keys, ascending_nulls_last([time_col, *tie_columns]))
-
-
-def latest_by_time(df: DataFrame, keys: list[str], time_col: str, tie_columns: list[str]) -> DataFrame:
-    """Latest row per key: the greatest ``time_col`` (nulls last), then ``tie_columns``
-    ascending with nulls last.
-    """
-    order = [F.col(time_col).desc_nulls_last(), *ascending_nulls_last(tie_columns)]
-    return first_per_key(df, keys, order)

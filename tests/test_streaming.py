@@ -73,6 +73,8 @@ def test_replayed_batch_changes_nothing(spark, small_folder, scratch_dir):
     restarted(obt, last + 1)  # every ride again as a new batch: merges change nothing
     for name, rows in _tables(restarted).items():
         assert difference(rows, before[name]) == "", name
+    assert set(restarted.register_views()) == set(before)
+    assert spark.sql("SELECT count(*) FROM fact").first()[0] == len(before["fact"])
     quarantined = spark.read.parquet(RefreshLayout(scratch_dir).path("quarantine"))
     assert difference(quarantined.collect(), jobs.quarantine_bad_payloads(spark, small_folder).collect()) == ""
 
