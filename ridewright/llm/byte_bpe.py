@@ -70,10 +70,10 @@ def encode(docs: DataFrame, rank_file: str, chunk: int = resync.CHUNK, overlap:
     # Stored with their row numbers, as a repeated task may number rows in another way.
     huge = kept(docs.where(resync.is_huge(chunk)).withColumn("row", F.monotonically_increasing_id()))
     cuts = resync.splice(huge.select("row", "text"), pre_token_starts, chunk, overlap)
-    limits = F.expr("explode(arrays_zip(concat(array(0L), cuts) as start, concat(cuts, array(cast(length(text) as long))) as stop))")
+    start, stop = F.expr("concat(array(0L), cuts)"), F.expr("concat(cuts, array(cast(length(text) as long)))")
     pieces = (
         huge.join(cuts, "row")
-        .select("row", "doc_id", "text", limits.alias("at"))
+        .select("row", "doc_id", "text", F.explode(F.arrays_zip(start.alias("start"), stop.alias("stop"))).alias("at"))
         .select("row", "doc_id", "at.start", F.expr("substring(text, cast(at.start as int) + 1, cast(at.stop - at.start as int))").alias("text"))
         .repartition("row", "start")
         .mapInArrow(

@@ -1,11 +1,15 @@
-"""Where operators cut lineage: reliable checkpoints in the shared folder."""
+"""Where operators cut lineage, and how they go back to the texts of a few documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridewright.session import shared_dir
 
+# Ids sent to every executor instead of shuffling whole texts, as long as they are this few.
+BROADCAST_IDS = 1_000_000
+
 
 def kept(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and store it where every executor can read it again after a loss."""
@@ -13,3 +17,10 @@ def kept(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def only(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among ``ids``: by broadcast while those are few, else by shuffle."""
+    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return df.join(ids, column, "left_semi")

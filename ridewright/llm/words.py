@@ -22,6 +22,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# ASCII other than letters and digits: as separators, they leave words without punctuation.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 # An odd base has an inverse modulo 2**64, which moves a word's sum back to position 0.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -61,9 +63,11 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def word_spans(bounds: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(
+    bounds: np.ndarray, content: np.ndarray, separators: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the index of each row's first word (plus the total)."""
-    inside = ~_SPACE[content]
+    inside = ~separators[content]
     cut = np.zeros(len(content) + 1, bool)
     cut[bounds] = True
     before = np.empty(len(content), bool)
