@@ -10,36 +10,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewright.llm import byte_bpe, decontamination, exact_dedup, jaccard, jobs, toxicity
-from ridewright.llm.storage import only
+from ridewright.llm.storage import kept, only
 from ridewright.session import run_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id isn't in ``dropped``; rows without a doc_id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    scored = toxicity.score(docs, jobs.toxicity_model(spark, folder, docs))
-    return _without(docs, scored.where("predicted = 1"))
+    return toxicity.accepted(docs, jobs.toxicity_model(spark, folder, docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    found = exact_dedup.exact_duplicates(docs)
-    return _without(docs, found.where("not kept and doc_id <> keep_id")).dropDuplicates(["doc_id", "text"])
+    dropped = exact_dedup.exact_duplicates(docs).where("not kept")
+    # Rows that repeat a doc_id and its text can't be told apart by them: one of those is picked here.
+    twins = dropped.where("doc_id <=> keep_id").select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id")).distinct()
+    sha = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "), 256)
+    keyed = docs.withColumns({"text_key": sha, "doc_key": F.coalesce("doc_id", F.lit(-1))})
+    copies = dropped.where("not doc_id <=> keep_id").select(
+        F.coalesce("doc_id", F.lit(-1)).alias("doc_key"), F.col("text_sha256").alias("text_key")
+    )
+    rest = only(keyed, copies.distinct(), ["doc_key", "text_key"], "left_anti")
+    twins = kept(twins.withColumnRenamed("doc_id", "doc_key"))
+    single = only(rest, twins, "doc_key", "left_anti")
+    picked = only(rest, twins, "doc_key").dropDuplicates(["doc_key", "text_key"])
+    return single.select(docs.columns).union(picked.select(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id."""
-    found = jaccard.ngram_jaccard_join(docs)
-    return _without(docs, found.where("doc_id <> component_id"))
+    dropped = jaccard.ngram_jaccard_join(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return only(docs, dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't hold a benchmark item."""
-    return _without(docs, decontamination.contaminated(docs, jobs.table(spark, folder, "benchmark")))
+    leaks = decontamination.contaminated(docs, jobs.table(spark, folder, "benchmark"))
+    return only(docs, leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -105,7 +105,7 @@ def exact_duplicates(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataF
     # Texts without a doc_id can't be looked up by it, so all of those are compared.
     unnamed = docs.where("doc_id is null")
     clashing = (
-        only(docs, kept(repeated.where("doc_id is not null")), "doc_id")
+        only(docs, repeated.where("doc_id is not null"), "doc_id")
         .union(unnamed)
         .mapInArrow(lambda batches: _contents(batches, digest_bytes), "digest binary, chunk binary")
         .groupBy("digest")

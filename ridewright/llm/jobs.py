@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewright.llm import byte_bpe, decontamination, exact_dedup, jaccard, token_counts, toxicity
+from ridewright.llm import byte_bpe, decontamination, exact_dedup, jaccard, sharding, token_counts, token_files, toxicity
+from ridewright.session import run_dir
 
 # One labelled document in three is held out of training, to measure the model on.
 HELD_OUT = "coalesce(crc32(cast(doc_id AS string)) % 3 = 1, false)"
@@ -21,6 +22,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+SHARDS = [f"shard-{number:02}" for number in range(16)]
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -41,6 +45,20 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(table(spark, folder, "documents"))
 
 
+def write_and_read_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from compressed files."""
+    target = run_dir(spark, "token-ids")
+    token_files.write_ids(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), target)
+    return token_files.checksums(token_files.read_ids(spark, target))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents to 16 shards; returns which shard holds each."""
+    target = run_dir(spark, "shards")
+    sharding.write_shards(table(spark, folder, "documents"), SHARDS, target)
+    return spark.read.parquet(target).select("doc_id", "shard")
+
+
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 4096."""
     return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))

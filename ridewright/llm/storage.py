@@ -19,8 +19,12 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def only(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among ``ids``: by broadcast while those are few, else by shuffle."""
-    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+def only(df: DataFrame, ids: DataFrame, on: str | list[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``on`` is among ``ids`` (or isn't, with ``left_anti``).
+
+    By broadcast while the ids are few, else by shuffle.
+    """
+    ids = kept(ids)
+    if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return df.join(ids, column, "left_semi")
+    return df.join(ids, on, how)

@@ -184,3 +184,16 @@ def score(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFr
 
     found = rows.mapInArrow(scored, "doc_id long, score double, worst_sentence long")
     return found.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def accepted(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is below ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.record_batch([batch.column("text").cast(pa.string())], ["text"])
+            scores = next(_score(iter([texts]), shared.value)).column("score").to_numpy()
+            yield batch.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(filtered, docs.schema)
