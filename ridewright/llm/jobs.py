@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewright.llm import byte_bpe, decontamination, exact_dedup, jaccard, sharding, token_counts, token_files, toxicity
+from ridewright.llm import byte_bpe, decontamination, exact_dedup, jaccard, sharding, substring_dedup, token_counts, token_files, toxicity
 from ridewright.session import run_dir
 
 # One labelled document in three is held out of training, to measure the model on.
@@ -64,6 +64,12 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is passages that occur elsewhere too, and a digest of the rest."""
+    left = substring_dedup.remove_repeated_passages(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold at least half of a benchmark item, with the item."""
     return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
