@@ -60,8 +60,7 @@ class Counter:
 
     def boundaries(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Start of every token, and the starts of words that lie wholly inside the chunk."""
-        pieces = self.model.encode(text, out_type="immutable_proto").pieces
-        starts = np.array([piece.begin for piece in pieces], np.int64)
+        starts = np.array([begin for begin, _ in self.model.encode(text, return_type="offset_mapping")["offsets"]], np.int64)
         words = np.array([m.start() for m in _WORD.finditer(text)], np.int64)[1:-1]
         return starts, np.intersect1d(starts, words)
 
