@@ -32,16 +32,30 @@ ANCHOR_WORDS = 12
 BROADCAST_BYTES = 64_000_000
 
 
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbours, by doubling the width that is covered."""
+    covered = 1
+    while 2 * covered <= width:
+        values = np.minimum(values[:-covered], values[covered:])
+        covered *= 2
+    rest = width - covered
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
+
+
 def _anchors(words: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, first window and end of each run of windows that share an anchor."""
     if len(words) < window:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = window_hashes(words, anchor)
-    # The first of equal hashes, so that equal windows choose alike.
-    at = np.lib.stride_tricks.sliding_window_view(hashes, window - anchor + 1).argmin(axis=1)
-    at = at + np.arange(len(at))
-    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    return hashes[at[first]], first, np.r_[first[1:], len(at)]
+    hashes, width = window_hashes(words, anchor), window - anchor + 1
+    lowest = _sliding_minimum(hashes, width)
+    first = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1]])
+    # A place is an anchor when it is the lowest of some window over it. More places than runs mean
+    # that an anchor occurs twice in a run, which then has to be split by place.
+    edge = np.zeros(width - 1, np.uint64)
+    if (~_sliding_minimum(~np.r_[edge, lowest, edge], width) == hashes).sum() > len(first):
+        at = np.lib.stride_tricks.sliding_window_view(hashes, width).argmin(axis=1) + np.arange(len(lowest))
+        first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+    return lowest[first], first, np.r_[first[1:], len(lowest)]
 
 
 def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
