@@ -9,6 +9,7 @@ every found dataset has landed.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -19,6 +20,10 @@ from ridewright.schemas import LOOKUPS
 from ridewright.sources.tables import dataset_path
 
 
+# Landed timestamps keep their microseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_manifest(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The dataset list: one row per entry, repeats and nulls kept, names unchanged.
 
@@ -124,12 +129,15 @@ def land_datasets(
     names = sorted(r["file"] for r in manifest.where(F.col("file").isNotNull()).distinct().collect())
     rows: list[tuple[str, bool, int | None]] = []
     for name in names:
-        source = dataset_path(source_folder, name)
+        # A name is a name, not a pattern that other datasets may match.
+        source = dataset_path(source_folder, re.sub(r"([*?\[\]{}\\])", r"\\\1", name))
         if not table_exists(spark, source):
             rows.append((name, False, None))
             continue
         target = f"{landing_folder.rstrip('/')}/{name}"
-        spark.read.parquet(source).write.mode("overwrite").option("ignoreNullFields", "false").json(target)
+        spark.read.parquet(source).write.mode("overwrite").options(
+            ignoreNullFields="false", timestampFormat=TIMESTAMP_FORMAT
+        ).json(target)
         rows.append((name, True, spark.read.text(target).count()))
     report = LandingReport(rows)
     if fail_on_missing:

@@ -37,3 +37,15 @@ def test_ingest_keeps_every_message_once_across_restarts(spark, small_folder, sc
         run_to_end(ingest_messages(stream, f"{scratch_dir}/raw", f"{scratch_dir}/_cp"))
     raw = spark.read.parquet(f"{scratch_dir}/raw")
     assert difference(raw.collect(), with_decoded_value(messages).collect()) == ""
+
+
+def test_landing_keeps_microseconds_and_takes_names_literally(spark, scratch_dir):
+    from ridewright.sources.landing import land_datasets
+
+    rows = spark.sql("SELECT timestamp'2026-05-08 03:17:54.688921' AS at, 1L AS id")
+    rows.write.parquet(f"{scratch_dir}/in/city_map.parquet")
+    manifest = spark.createDataFrame([("city_map",), ("city_*",)], "file string")
+    report = land_datasets(spark, manifest, f"{scratch_dir}/in", f"{scratch_dir}/out", fail_on_missing=False)
+    assert sorted(report.rows) == [("city_*", False, None), ("city_map", True, 1)]
+    landed = spark.read.schema("at timestamp, id long").json(f"{scratch_dir}/out/city_map")
+    assert landed.collect() == rows.collect()
