@@ -35,16 +35,15 @@ def normalised(text: str | None) -> bytes:
     return content
 
 
-def chunks(content: bytes) -> list[bytes]:
-    """Cut normalised text after the words that end a chunk."""
-    if not content:
-        return []
-    cuts = [0]
-    for _, bounds, data in text_chunks(pa.array([content], pa.binary()).cast(pa.string())):
+def chunks(contents: list[bytes]) -> Iterator[list[bytes]]:
+    """Cut each normalised text after the words that end a chunk; an empty text has none."""
+    for row, bounds, data in text_chunks(pa.array(contents, pa.binary()).cast(pa.string())):
         starts, ends, _ = word_spans(bounds, data)
-        last = word_hashes(data, starts, ends, lower=False) % np.uint64(WORDS_PER_CHUNK) == 0
-        cuts += ends[last].tolist()
-    return [content[a:b] for a, b in zip(cuts, [*cuts[1:], len(content)]) if a < b]
+        cuts = ends[word_hashes(data, starts, ends, lower=False) % np.uint64(WORDS_PER_CHUNK) == 0]
+        limits = np.searchsorted(cuts, bounds, "right").tolist()
+        for content, begin, a, b in zip(contents[row:], bounds.tolist(), limits, limits[1:]):
+            at = [0, *(cuts[a:b] - begin).tolist(), len(content)]
+            yield [content[x:y] for x, y in zip(at, at[1:]) if x < y]
 
 
 def _digest(chunk: bytes, size: int) -> bytes:
@@ -54,10 +53,10 @@ def _digest(chunk: bytes, size: int) -> bytes:
 def _recipes(batches: Iterator[pa.RecordBatch], size: int, clashing: frozenset[bytes]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         recipes, shas = [], []
-        for text in batch.column("text").to_pylist():
-            content = normalised(text)
+        contents = [normalised(text) for text in batch.column("text").to_pylist()]
+        for content, parts in zip(contents, chunks(contents)):
             names = []
-            for chunk in chunks(content):
+            for chunk in parts:
                 name = _digest(chunk, size)
                 names.append(name + len(chunk).to_bytes(8, "big") + chunk if name in clashing else name)
             recipes.append(b"".join(names))
@@ -71,7 +70,8 @@ def _recipes(batches: Iterator[pa.RecordBatch], size: int, clashing: frozenset[b
 def _contents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Every chunk with its digest, once per batch."""
     for batch in batches:
-        found = {chunk for text in batch.column("text").to_pylist() for chunk in chunks(normalised(text))}
+        contents = {normalised(text) for text in batch.column("text").to_pylist()}
+        found = {chunk for parts in chunks(list(contents)) for chunk in parts}
         names = [_digest(chunk, size) for chunk in found]
         yield pa.record_batch([pa.array(names, pa.binary()), pa.array(list(found), pa.binary())], ["digest", "chunk"])
 

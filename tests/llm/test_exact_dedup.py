@@ -38,6 +38,7 @@ def test_empty_table(documents):
 
 
 def test_chunks_depend_on_content_only():
-    whole, moved = chunks(LONG.encode()), chunks(b"something else before " + LONG.encode())
+    whole, none, moved = chunks([LONG.encode(), b"", b"something else before " + LONG.encode()])
+    assert none == []
     assert b"".join(whole) == LONG.encode()
     assert len(whole) > 3 and whole[1:] == moved[-len(whole) + 1 :]
