@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewright.llm.storage import kept, only
+from ridewright.llm.storage import join_groups, kept, only
 from ridewright.llm.words import text_chunks, word_hashes, word_spans
 
 # A chunk ends after one word in so many, on average: about 2 KB of text.
@@ -78,9 +78,11 @@ def _contents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 
 def _groups(recipes: DataFrame) -> DataFrame:
     """The first row and the size of each group of equal recipes."""
-    return recipes.groupBy("recipe").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"),
-        F.count("*").alias("group_size"),
+    return kept(
+        recipes.groupBy("recipe").agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"),
+            F.count("*").alias("group_size"),
+        )
     )
 
 
@@ -117,7 +119,7 @@ def exact_duplicates(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataF
     if clashing:
         recipes = described(frozenset(bytes(r.digest) for r in clashing))
         groups = _groups(recipes)
-    return recipes.join(groups, "recipe").select(
+    return join_groups(recipes, groups, ["recipe"]).select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
         "group_size",

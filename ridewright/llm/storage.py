@@ -9,6 +9,8 @@ from ridewright.session import shared_dir
 
 # Ids sent to every executor instead of shuffling whole texts, as long as they are this few.
 BROADCAST_IDS = 1_000_000
+# A group with more than one in so many of all rows is a hot one; so there are fewer hot ones than this.
+HOT_GROUPS = 1_000
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -28,3 +30,14 @@ def only(df: DataFrame, ids: DataFrame, on: str | list[str], how: str = "left_se
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     return df.join(ids, on, how)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
+    """Join stored ``rows`` to their groups: ``groups`` has each ``on`` once, with its ``group_size``.
+
+    Hot groups are broadcast, so no task gathers the rows of one; the others are joined by shuffle.
+    """
+    hot = F.col("group_size") * HOT_GROUPS > rows.count()
+    few = F.broadcast(groups.where(hot))
+    others = rows.join(few, on, "left_anti").join(groups.where(~hot), on)
+    return rows.join(few, on).unionByName(others)
