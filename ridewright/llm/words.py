@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18
 
 _SEED = np.random.Generator(np.random.PCG64(20240501))
 _BYTE_VALUES = _SEED.integers(1, 2**63, 256, dtype=np.uint64)
