@@ -112,6 +112,12 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def digests(decoded: DataFrame) -> DataFrame:
-    """Digests of ids (decimal, joined by commas) and of decoded bytes, to compare runs without moving them."""
-    return decoded.mapInArrow(_digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+def digests(tokens: DataFrame, rank_file: str) -> DataFrame:
+    """Digests of ids (decimal, joined by commas) and of the bytes they decode to, for the result of ``encode``.
+
+    They compare runs without moving texts: each batch is decoded and digested in one go.
+    """
+    ranks = Path(rank_file).read_bytes()
+    return tokens.mapInArrow(
+        lambda batches: _digest(_decode(batches, ranks)), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )

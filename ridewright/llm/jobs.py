@@ -37,7 +37,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.digests(byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents"), ranks), ranks))
+    return byte_bpe.digests(byte_bpe.encode(table(spark, folder, "documents"), ranks), ranks)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

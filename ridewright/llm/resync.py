@@ -30,7 +30,8 @@ Boundaries = Callable[[str], tuple[np.ndarray, np.ndarray]]
 
 def is_huge(chunk: int = CHUNK):
     """Condition on ``text``; false for null."""
-    return F.coalesce(F.length("text") > chunk, F.lit(False))
+    # A text has no more characters than bytes, and only bytes are known without reading it.
+    return F.coalesce((F.octet_length("text") > chunk) & (F.length("text") > chunk), F.lit(False))
 
 
 def align(starts: list[int], stable: list[np.ndarray]) -> list[int] | None:
