@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewright.operators.lookups import latest_versions, typed_city_map
+from ridewright.operators.lookups import latest_versions, small_tables, typed_city_map
 from ridewright.plans import checks, history, producer, reports, star
 from ridewright.plans.staging import parse_messages, stage_rides as staged
 from ridewright.plans.wide import enrich_rides, enrich_rides_with, keep_ride_columns_after_type_make
@@ -75,6 +75,12 @@ class RideData:
     def location(self) -> DataFrame:
         return star.build_dim_location(self.stage, self.lookups["city_map"])
 
+    @cached_property
+    def location_to_join(self) -> DataFrame:
+        """The location history, broadcast when the city lookup, which bounds its rows, is small."""
+        small = small_tables({"city_map": self.lookups["city_map"]})
+        return F.broadcast(self.location) if small else self.location
+
 
 # Loading and landing
 
@@ -289,13 +295,13 @@ def city_version_history(spark: SparkSession, folder: str, city_id: int | None =
 def ride_time_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged ride with the region of its pickup city version valid at booking time."""
     data = RideData(spark, folder)
-    return history.region_at_booking(data.stage, data.location)
+    return history.region_at_booking(data.stage, data.location_to_join)
 
 
 def fact_current_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact ride's base fare with the current region of its pickup city."""
     data = RideData(spark, folder)
-    return history.current_region_of_facts(data.fact, data.location)
+    return history.current_region_of_facts(data.fact, data.location_to_join)
 
 
 # Reports
@@ -304,7 +310,7 @@ def fact_current_region(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_pickup_region_month(spark: SparkSession, folder: str) -> DataFrame:
     """Rides, fare and tip totals per current pickup region and booking month."""
     data = RideData(spark, folder)
-    return reports.revenue_by_region_month(data.fact, star.first_booking_times(data.stage), data.location)
+    return reports.revenue_by_region_month(data.fact, star.first_booking_times(data.stage), data.location_to_join)
 
 
 def top_drivers_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -1,11 +1,8 @@
 """Questions asked of the location history (type-2 city versions).
 
-The history holds a handful of versions per city, bounded by the city lookup.
-It is derived from the rides, so measuring it up front would compute it twice;
-instead the joins are left to adaptive execution, which materialises the
-history first, sees its true size and turns the join into a broadcast when it
-is within ``spark.sql.adaptive.autoBroadcastJoinThreshold`` (and keeps a
-shuffle join when it is not). The rides are then never shuffled for it.
+The history has at most as many rows as the city lookup. Callers that join rides
+to it measure the lookup and, while that is small, pass the history marked for
+broadcast (``operators.lookups``), so rides aren't shuffled by their few cities.
 """
 
 from __future__ import annotations

@@ -45,9 +45,9 @@ def revenue_by_region_month(fact: DataFrame, booking: DataFrame, location: DataF
     rows = left_join_nonnull_key(
         fact.select("ride_id", "pickup_city_id", "total_fare", "tip_amount"), times, "ride_id", "b_ride_id"
     )
-    rows = left_join_nonnull_key(rows, regions, "pickup_city_id", "c_city")
     return (
-        rows.groupBy(F.col("c_region").alias("region"), month_start("b_time").alias("booking_month"))
+        rows.join(regions, F.col("pickup_city_id") == F.col("c_city"), "left")
+        .groupBy(F.col("c_region").alias("region"), month_start("b_time").alias("booking_month"))
         .agg(
             F.count(F.lit(1)).alias("rides"),
             exact_money_sum("total_fare").alias("fare_total"),

@@ -71,3 +71,14 @@ def test_lookups_beyond_the_bound_are_not_forced_into_broadcast(spark, small_fol
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_rides_are_not_shuffled_by_city_to_meet_the_location_history(spark, small_folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (jobs.fact_current_region, jobs.ride_time_region, jobs.revenue_by_pickup_region_month):
+            plan = plan_text(job(spark, small_folder))
+            joins = re.findall(r"\) (\w+Join)[^\n]*\nLeft keys \[1\]: \[pickup_city_id#\d+L?\]\nRight keys \[1\]: \[[cv]_city", plan)
+            assert joins and set(joins) == {"BroadcastHashJoin"}, job.__name__
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
