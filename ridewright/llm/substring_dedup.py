@@ -5,11 +5,13 @@ anchor sends them: the short word sequence inside them with the smallest hash. N
 mostly share an anchor and travel as one segment.
 
 1. Anchors are counted. Text whose anchors occur once can't repeat and goes no further.
-2. Segments at repeated anchors are gathered, equal ones as one row with their count, so a passage
-   that a third of all documents hold is one row too.
+2. Segments at repeated anchors are gathered, equal ones as one row with their count.
 3. Each shard indexes its segments and streams them against the index: a backward search tells which
    windows occur twice.
-4. The words that those windows cover are removed from the documents.
+4. At the edges of a passage, segments hold words around it too, so they differ from document to
+   document. Anchors that gather many different segments are left out of the shards: their segments
+   are cut into single windows, which are counted by all their words.
+5. The words that those windows cover are removed from the documents.
 """
 
 from __future__ import annotations
@@ -18,16 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewright.llm import scatter
 from ridewright.llm.fm_index import FMIndex
-from ridewright.llm.storage import kept
+from ridewright.llm.storage import join_groups, kept, only
 from ridewright.llm.words import text_chunks, window_hashes, word_hashes, word_spans
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 12
+# Different segments at one anchor that a shard still indexes together.
+SHARD_SEGMENTS = 100
 # Removed spans sent to every executor instead of shuffling whole texts, as long as they take so few bytes.
 BROADCAST_BYTES = 64_000_000
 
@@ -123,6 +127,24 @@ def _search(group: pa.Table, window: int) -> pa.Table:
     )
 
 
+def _count_windows(segments: DataFrame, window: int) -> DataFrame:
+    """Runs of repeated windows like those of ``_search``, found by grouping single windows by their words."""
+    windows = kept(
+        segments.select("segment", "copies", "words", F.explode(F.expr(f"sequence(0L, length(words) div 4 - {window})")).alias("low"))
+        .withColumn("content", F.expr(f"unhex(sha2(substring(words, cast(4 * low + 1 AS int), {4 * window}), 256))"))
+        .drop("words")
+    )
+    groups = windows.groupBy("content").agg(F.count("*").alias("group_size"), F.sum("copies").alias("total")).where("total > 1")
+    place = F.row_number().over(Window.partitionBy("segment").orderBy("low"))
+    return (
+        join_groups(windows, groups, ["content"])
+        .select("segment", "low", (F.col("low") - place).alias("run"))
+        .groupBy("segment", "run")
+        .agg(F.min("low").alias("low"), F.max("low").alias("high"))
+        .drop("run")
+    )
+
+
 def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         totals, removed, texts = [], [], []
@@ -167,18 +189,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor
         lambda batches: _list_anchors(batches, window, anchor), "document long, start long, anchor long"
     )
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    starts = anchors.join(repeated, "anchor", "left_semi").groupBy("document").agg(F.collect_set("start").alias("starts"))
-    segments = (
+    starts = only(anchors, repeated, "anchor").groupBy("document").agg(F.collect_set("start").alias("starts"))
+    # Stored, as three searches read it; another pass over the texts may have to shuffle them again.
+    segments = kept(
         _attach(docs.select("document", "text"), starts, "starts", "inner")
         .mapInArrow(lambda batches: _segments(batches, window, anchor), "document long, start long, anchor long, words binary")
         .withColumn("segment", F.xxhash64("anchor", "words"))
     )
+    crowded = kept(segments.groupBy("anchor").agg(F.countDistinct("segment").alias("n")).where(F.col("n") > SHARD_SEGMENTS).select("anchor"))
+
+    def different(how: str) -> DataFrame:
+        return only(segments, crowded, "anchor", how).groupBy("segment", "anchor", "words").agg(F.count("*").alias("copies"))
+
     shards = scatter.bucket_count(spark)
     runs = (
-        segments.groupBy("segment", "anchor", "words")
-        .agg(F.count("*").alias("copies"))
+        different("left_anti")
         .groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
         .applyInArrow(lambda group: _search(group, window), "segment long, low long, high long")
+        .unionByName(_count_windows(different("left_semi"), window))
     )
     spans = (
         segments.select("document", "start", "segment")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from ridewright.llm import substring_dedup
 from ridewright.llm.fm_index import FMIndex
 from ridewright.llm.substring_dedup import remove_repeated_passages
 
@@ -35,6 +36,22 @@ def test_matches_a_count_of_all_windows(documents):
         assert sorted(map(tuple, found), key=str) == expected(rows, window)
 
 
+def test_no_shard_gathers_all_surroundings_of_a_common_passage(documents, monkeypatch):
+    search = substring_dedup._search
+
+    def checked(group, window):
+        assert max(Counter(group["anchor"].to_pylist()).values()) <= 100
+        return search(group, window)
+
+    monkeypatch.setattr(substring_dedup, "_search", checked)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, " ".join([*(f"a{i}-{k}" for k in range(40)), passage, *(f"b{i}-{k}" for k in range(40))])) for i in range(300)]
+    # One shares the words around the passage as well, and one has it twice.
+    rows += [(300, rows[0][1][20:]), (301, passage + " between " + passage)]
+    found = remove_repeated_passages(documents(rows)).collect()
+    assert sorted(map(tuple, found), key=str) == expected(rows, 35)
+
+
 def test_empty_table(documents):
     assert remove_repeated_passages(documents([])).count() == 0
 
