@@ -44,8 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't hold a benchmark item."""
-    leaks = decontamination.contaminated(docs, jobs.table(spark, folder, "benchmark"))
-    return only(docs, leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return decontamination.clean(docs, jobs.table(spark, folder, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -105,6 +105,38 @@ def _compare(
         )
 
 
+def _clean(
+    batches: Iterator[pa.RecordBatch], block: list[tuple[int, np.ndarray]], least: int, coverage: float
+) -> Iterator[pa.RecordBatch]:
+    current = []
+
+    def numbered() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            current[:] = [batch]
+            yield pa.record_batch([pa.array(np.arange(len(batch))), batch.column("text").cast(pa.string())], ["doc_id", "text"])
+
+    for found in _compare(numbered(), block, least, coverage):
+        clean = np.ones(len(current[0]), bool)
+        clean[found.column("doc_id").to_numpy()] = False
+        yield current[0].filter(pa.array(clean))
+
+
+def clean(
+    docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, coverage: float = COVERAGE, block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``contaminated`` finds no item in.
+
+    Each row is judged by its own text, so its doc_id may be null or repeated.
+    """
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+
+    def without(rows: DataFrame, block: list[tuple[int, np.ndarray]]) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+        return rows.mapInArrow(lambda batches: _clean(batches, shared.value, least, coverage), docs.schema)
+
+    return reduce(without, _blocks(items.where("text is not null"), least, block_words), docs)
+
+
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, coverage: float = COVERAGE, block_words: int = BLOCK_WORDS
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import corpus_pipeline
 from ridewright.llm import decontamination, preferences, sharding, toxicity
 
 RNG = random.Random(11)
@@ -26,6 +27,16 @@ def test_leaks_are_found_in_any_order(spark, documents):
     assert decontamination.contaminated(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_dropped_by_row(spark, documents, scratch_dir):
+    items = [prose(30), prose(30)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    benchmark.write.parquet(f"{scratch_dir}/leaks/benchmark.parquet")
+    docs = documents([(None, items[0]), (None, "no id"), (1, items[1]), (1, "same id"), (2, None)])
+    for left in (corpus_pipeline.drop_benchmark_leaks(spark, docs, f"{scratch_dir}/leaks"), decontamination.clean(docs, benchmark, block_words=1)):
+        assert left.columns == docs.columns
+        assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == [(1, "same id"), (2, None), (None, "no id")]
+
+
 def test_toxicity_is_learnt_from_document_labels(spark, documents):
     # "zork" and "blarg" stand in for insults.
     rows, labels = [], []
