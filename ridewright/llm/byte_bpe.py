@@ -36,10 +36,12 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 def pre_token_starts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of all pre-tokens, and of those that text after the end cannot change."""
-    starts = np.array([m.start() for m in regex.finditer(PATTERN, text)], np.int64)
-    # What follows can lengthen the last match, or join the last two into one contraction.
-    return starts, starts[:-1]
+    """Starts of all pre-tokens, and of those where the text can be cut without changing any."""
+    starts = [m.start() for m in regex.finditer(PATTERN, text)]
+    # What follows can lengthen the last match, or join the last two into one contraction. White space
+    # before a word is split in another way when it ends a text.
+    stable = [s for s in starts[:-1] if not text[max(s - 1, 0) : s].isspace()]
+    return np.array(starts, np.int64), np.array(stable, np.int64)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: bytes, keep: list[str]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 
@@ -33,6 +34,17 @@ def test_byte_bpe_matches_the_library_and_decodes(documents, folder):
     assert found == sorted((str(i), encoder.encode_ordinary(text or ""), text or "") for i, text in TEXTS)
 
 
+def test_huge_texts_are_not_cut_after_blank_lines(documents, scratch_dir):
+    tokens = [*(bytes([i]) for i in range(256)), b"\n\n"]
+    ranks = b"\n".join(base64.b64encode(token) + b" %d" % rank for rank, token in enumerate(tokens))
+    file = os.path.join(scratch_dir, "blank_lines.tiktoken")
+    with open(file, "wb") as out:
+        out.write(ranks)
+    text = "x" * 998 + "\n\n" + "word " * 300  # the second chunk starts at the first "word"
+    row = byte_bpe.encode(documents([(1, text)]), file, chunk=1000, overlap=100).first()
+    assert np.frombuffer(row.ids, np.uint32).tolist() == byte_bpe.encoding(ranks).encode_ordinary(text)
+
+
 def test_counts_match_the_library(documents, folder):
     file = os.path.join(folder, "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=file)
