@@ -1,7 +1,7 @@
 """One job per corpus operator: each takes a session and a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic) and ``benchmark``
-(item_id, text). Tokenizer files come from the folder that TOKENIZER_DIR names.
+The tables are ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding). Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewright.llm import byte_bpe, decontamination, exact_dedup, jaccard, sharding, substring_dedup, token_counts, token_files, toxicity
+from ridewright.llm import byte_bpe, clustering, decontamination, exact_dedup, jaccard, packing, sharding, substring_dedup, token_counts, token_files, toxicity
 from ridewright.session import run_dir
 
 # One labelled document in three is held out of training, to measure the model on.
@@ -85,3 +85,14 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     scored = toxicity.score(docs, toxicity_model(spark, folder, docs))
     return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted", "worst_sentence")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    ids = packing.tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), 1, {"<|endoftext|>": 50256})
+    return packing.pack(ids).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding, and how tight its cluster is."""
+    return clustering.cluster(table(spark, folder, "embeddings"))

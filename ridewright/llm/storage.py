@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewright.session import shared_dir
+from ridewright.session import run_dir, shared_dir
 
 # Ids sent to every executor instead of shuffling whole texts, as long as they are this few.
 BROADCAST_IDS = 1_000_000
@@ -21,6 +21,13 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like ``kept``, as Parquet: smaller, and later reads take only the columns they need."""
+    folder = run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def only(df: DataFrame, ids: DataFrame, on: str | list[str], how: str = "left_semi") -> DataFrame:
     """Rows of ``df`` whose ``on`` is among ``ids`` (or isn't, with ``left_anti``).
 
