@@ -24,7 +24,7 @@ def kept(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Like ``kept``, as Parquet: smaller, and later reads take only the columns they need."""
     folder = run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
