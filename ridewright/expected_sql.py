@@ -41,6 +41,10 @@ QUERY_STATEMENTS = {
     "dedup_ride_stream": "first_staged_rides",
     "distinct_ride_measures": "first_ride_measures",
     "driver_latest_scd1": "latest_driver_attributes",
+    "driver_history_scd2": "driver_versions",
+    "vehicle_type_rate_history": "vehicle_type_rates",
+    "enrich_from_loaded_lookups": "enriched_rides_loaded_types",
+    "refresh_table_sizes": "table_sizes",
     "fact_current_region": "current_region_of_facts",
     "ride_time_region": "region_at_booking",
     "current_city_version": "current_city_versions",

@@ -7,12 +7,13 @@ folder inside the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewright.operators.lookups import latest_versions, small_tables, typed_city_map
+from ridewright.operators.lookups import latest_versions, newest_vehicle_types, small_tables, typed_city_map
 from ridewright.plans import checks, history, producer, reports, star
 from ridewright.plans.staging import parse_messages, stage_rides as staged
 from ridewright.plans.wide import enrich_rides, enrich_rides_with, keep_ride_columns_after_type_make
@@ -23,6 +24,7 @@ from ridewright.sources.tables import (
     LOOKUP_NAMES,
     RIDE_HISTORY,
     RIDE_MESSAGES,
+    VEHICLE_TYPE_LOADS,
     dataset_path,
     read_dataset,
     read_lookups,
@@ -30,10 +32,32 @@ from ridewright.sources.tables import (
 )
 from ridewright.sources.topic import ride_messages as to_messages
 from ridewright.sources.topic import with_decoded_value
+from ridewright.streaming import flows, refresh
+from ridewright.streaming.changes import UpsertTarget
+from ridewright.streaming.star_refresh import (
+    dimension_target,
+    driver_history,
+    fact_target,
+    latest_driver_merge,
+    location_history,
+    merge_stream,
+    ride_dedup,
+)
 
 DEFAULT_CITY_ID = 1
 
 
+def upserted(rides: DataFrame, make_target: Callable[[SparkSession, str], UpsertTarget]) -> DataFrame:
+    """Upsert a stream of rides into a new target, to the end of its input, and return the target's rows."""
+    spark = rides.sparkSession
+    folder = run_dir(spark, "upsert")
+    target = make_target(spark, f"{folder}/table")
+    flows.run_to_end(merge_stream(rides, target, f"{folder}/_checkpoint"))
+    if not target.batches():  # nothing came: an empty table
+        target.apply(spark.createDataFrame([], rides.schema), 0)
+    return target.current()
+
+
 class RideData:
     """Lazy DataFrames of one dataset folder and the tables derived from it."""
 
@@ -60,6 +84,18 @@ class RideData:
     def stage(self) -> DataFrame:
         return staged(self.history, self.messages)
 
+    @cached_property
+    def stage_stream(self) -> DataFrame:
+        """The staged rides as a stream of both flows."""
+        # Streams take a dataset that is a single file only by a pattern, so its name is given as one.
+        history, messages = (dataset_path(self.folder, f"{{{name}}}") for name in (RIDE_HISTORY, RIDE_MESSAGES))
+        return flows.staging_stream(self.spark, history, messages)
+
+    def upserted_dimension(self, name: str, *needed: str) -> DataFrame:
+        """A type-1 dimension kept by upserts from the wide table, restricted to the lookups it reads."""
+        wide = enrich_rides_with(self.stage_stream, self.lookups, list(needed))
+        return upserted(wide, lambda spark, path: dimension_target(spark, path, star.TYPE1_DIMENSIONS[name]))
+
     def obt(self, versions: str = "latest") -> DataFrame:
         return enrich_rides(self.stage, self.lookups, versions)
 
@@ -174,6 +210,25 @@ def enrich_rides_obt(spark: SparkSession, folder: str) -> DataFrame:
     return RideData(spark, folder).obt("latest")
 
 
+def enrich_from_loaded_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table over lookups loaded into raw tables, with each vehicle type's row of the newest load.
+
+    A later load reaches the rides of the next run.
+    """
+    data = RideData(spark, folder)
+    raw = run_dir(data.spark, "raw-lookups")
+    names = [VEHICLE_TYPE_LOADS, *(name for name in LOOKUP_NAMES if name != "vehicle_type_map")]
+    for name in names:
+        data.table(name).write.mode("append").parquet(dataset_path(raw, name))
+    return enrich_rides(data.stage, newest_loaded(RideData(data.spark, raw), names), "latest")
+
+
+def newest_loaded(raw: RideData, names: list[str]) -> dict[str, DataFrame]:
+    """The raw lookup tables, the loads of vehicle types reduced to one row per type."""
+    lookups = {name: raw.table(name) for name in names}
+    return lookups | {"vehicle_type_map": newest_vehicle_types(lookups.pop(VEHICLE_TYPE_LOADS))}
+
+
 def obt_all_lookup_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table as plain joins over every loaded lookup row give it."""
     return RideData(spark, folder).obt("all")
@@ -209,42 +264,54 @@ def encode_ride_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_dim_passenger(spark: SparkSession, folder: str) -> DataFrame:
     """Passenger dimension: one row per passenger, the first seen values win."""
-    return star.build_dim_passenger(RideData(spark, folder).obt_with())
+    return RideData(spark, folder).upserted_dimension("dim_passenger")
 
 
 def build_dim_driver(spark: SparkSession, folder: str) -> DataFrame:
     """Driver dimension: one row per driver, the first seen values win."""
-    return star.build_dim_driver(RideData(spark, folder).obt_with())
+    return RideData(spark, folder).upserted_dimension("dim_driver")
 
 
 def build_dim_vehicle(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle dimension with make and type labels: one row per vehicle, the first seen values win."""
-    return star.build_dim_vehicle(RideData(spark, folder).obt_with("vehicle_make_map", "vehicle_type_map"))
+    return RideData(spark, folder).upserted_dimension("dim_vehicle", "vehicle_make_map", "vehicle_type_map")
 
 
 def build_dim_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Payment dimension: one row per payment method id with its label and card flags."""
-    return star.build_dim_payment(RideData(spark, folder).obt_with("payment_method_map"))
+    return RideData(spark, folder).upserted_dimension("dim_payment", "payment_method_map")
 
 
 def build_dim_booking(spark: SparkSession, folder: str) -> DataFrame:
     """Booking dimension: one row per ride with confirmation, status, places and times."""
-    return star.build_dim_booking(RideData(spark, folder).obt_with())
+    return RideData(spark, folder).upserted_dimension("dim_booking")
 
 
 def build_dim_location(spark: SparkSession, folder: str) -> DataFrame:
     """Location history: type-2 versions of each pickup city rides start in, with validity bounds."""
-    return RideData(spark, folder).location
+    data = RideData(spark, folder)
+    return upserted(data.stage_stream, lambda spark, path: location_history(spark, path, lambda: data.lookups["city_map"]))
 
 
 def build_fact_rides(spark: SparkSession, folder: str) -> DataFrame:
     """Ride fact: one row per ride and entity-id combination with distance, duration, fare and rates."""
-    return RideData(spark, folder).fact
+    data = RideData(spark, folder)
+    return upserted(enrich_rides_with(data.stage_stream, data.lookups, ["vehicle_type_map"]), fact_target)
 
 
 def driver_latest_scd1(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's latest attributes by booking time (latest-wins type-1 upsert)."""
-    return star.latest_driver_attributes(RideData(spark, folder).stage)
+    return upserted(RideData(spark, folder).stage_stream, latest_driver_merge)
+
+
+def driver_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each driver's name, rating, phone and licence, with validity bounds."""
+    return upserted(RideData(spark, folder).stage_stream, driver_history)
+
+
+def vehicle_type_rate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate versions of each vehicle type in the order of lookup loads: which of two rows is newer."""
+    return star.vehicle_type_rates(RideData(spark, folder).table(VEHICLE_TYPE_LOADS))
 
 
 def city_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,7 +322,7 @@ def city_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_ride_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged ride once: its first version by booking time."""
-    return star.first_staged_rides(RideData(spark, folder).stage)
+    return upserted(RideData(spark, folder).stage_stream, ride_dedup)
 
 
 def distinct_ride_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,13 +485,15 @@ def parse_history_booking_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the incremental refresh end to end into a fresh folder; report each table's rows."""
-    from ridewright.streaming.refresh import refresh_star_schema as refresh, table_sizes
+    """Run the incremental refresh end to end into a fresh folder; returns the fact table it stored."""
+    data = RideData(spark, folder)
+    return refresh.refresh_star_schema(data.spark, folder, run_dir(data.spark, "refresh")).tables()["fact"]
+
 
+def refresh_table_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the incremental refresh into a fresh folder and count the rows of each of its tables."""
     data = RideData(spark, folder)
-    root = run_dir(data.spark, "refresh")
-    writer = refresh(data.spark, folder, root)
-    return table_sizes(data.spark, root, writer)
+    return refresh.table_sizes(data.spark, refresh.refresh_star_schema(data.spark, folder, run_dir(data.spark, "refresh")))
 
 
 def publish_ride_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewright.operators.dedup import ascending_nulls_last, first_per_key
-from ridewright.operators.lookups import row_counts
 
 
 def _keys_present(keys: list[str]) -> Column:
@@ -70,30 +69,20 @@ def apply_scd2(
     return versions.withColumn(start_col, F.col(sequence)).withColumn(end_col, following)
 
 
-def apply_scd1_to_touched_keys(
-    stored: DataFrame | None,
-    changes: DataFrame,
+def changed_versions(
+    rows: DataFrame,
     keys: list[str],
-    order: list[Column],
-    null_keys_are_values: bool = False,
-    max_keys: int = 1_000_000,
+    sequence: str,
+    values: list[str],
+    start_col: str = "__START_AT",
+    end_col: str = "__END_AT",
 ) -> DataFrame:
-    """``apply_scd1`` that re-ranks only the keys the changes touch.
+    """Type-2 history that opens a version only where ``values`` change from a key's row before.
 
-    Stored rows of other keys cannot change, so they pass through a broadcast
-    anti-join of the changed keys: the stored table is scanned and rewritten,
-    but not shuffled or sorted. This needs the changed key set to be small
-    enough to broadcast; it is measured first (a micro-batch is bounded by its
-    trigger), and beyond ``max_keys`` the plain merge is used.
+    ``rows`` hold each (keys, sequence) once. Nulls equal nulls, and a return to earlier values opens
+    a version. The bounds are half-open; the newest version has no end.
     """
-    incoming = changes if null_keys_are_values else changes.where(_keys_present(keys))
-    if stored is None:
-        return first_per_key(incoming, keys, order)
-    touched = incoming.select(*[F.col(k).alias(f"__touched_{k}") for k in keys]).distinct()
-    if row_counts({"touched": touched})["touched"] > max_keys:
-        return apply_scd1(stored, changes, keys, order, null_keys_are_values)
-    touched = F.broadcast(touched)
-    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__touched_{k}")) for k in keys])
-    untouched = stored.join(touched, same_key, "left_anti")
-    rivals = stored.join(touched, same_key, "left_semi")
-    return untouched.unionByName(first_per_key(rivals.unionByName(incoming), keys, order))
+    timeline = Window.partitionBy(*keys).orderBy(sequence)
+    before = F.lag(F.struct(*values)).over(timeline)
+    opens = rows.withColumn("__before", before).where(~F.col("__before").eqNullSafe(F.struct(*values))).drop("__before")
+    return opens.withColumn(start_col, F.col(sequence)).withColumn(end_col, F.lead(sequence).over(timeline))

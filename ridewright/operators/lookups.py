@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewright.functions.timestamps import parse_instant
+from ridewright.operators.dedup import ascending_nulls_last, first_per_key
 
 # Largest lookup, in rows, that is shipped whole to every task (a few MB for
 # lookup rows, in line with Spark's own 10 MB broadcast threshold).
@@ -46,6 +47,16 @@ def latest_versions(lookup: DataFrame, id_col: str, time_col: str) -> DataFrame:
     )
 
 
+def newest_vehicle_types(loads: DataFrame) -> DataFrame:
+    """One row per vehicle type: that of the newest load (``loaded_at``) with the type.
+
+    Rows that a load repeats with other values go by their columns ascending, nulls last.
+    """
+    values = ["vehicle_type", "description", "base_rate", "per_mile", "per_minute"]
+    order = [F.col("loaded_at").desc_nulls_last(), *ascending_nulls_last(values)]
+    return first_per_key(loads, ["vehicle_type_id"], order).select("vehicle_type_id", *values)
+
+
 # Row counts already measured, by (plan, input files). Files of a Parquet table are
 # immutable once written, so the same plan over the same files has the same count;
 # an appended load adds a file and so gets measured again.

@@ -9,10 +9,10 @@ or replay of the input must arrive at the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridewright.operators.cdc import apply_scd2
+from ridewright.operators.cdc import apply_scd2, changed_versions
 from ridewright.operators.dedup import ascending_nulls_last, first_by_time, first_per_key
 from ridewright.operators.lookups import typed_city_map
 from ridewright.schemas import (
@@ -26,9 +26,12 @@ from ridewright.schemas import (
     FACT_KEYS,
     FACT_MEASURES,
     RIDE_COLUMNS,
+    SCD2_END,
+    SCD2_START,
 )
 
 BOOKING_TIME = "booking_timestamp"
+DRIVER_VALUES = DIM_DRIVER[1:]
 
 # Type-1 dimensions: name -> columns, key first.
 TYPE1_DIMENSIONS: dict[str, list[str]] = {
@@ -139,11 +142,15 @@ def city_change_feed(rides: DataFrame, city_map: DataFrame) -> DataFrame:
     return first_per_key(rows, ["pickup_city_id", "city_updated_at"], ascending_nulls_last(["pickup_city", "region", "state"]))
 
 
-def build_dim_location(rides: DataFrame, city_map: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Type-2 history of each pickup city that rides start in, with half-open validity bounds."""
-    rows = pickup_city_rows(rides, city_map)
-    history = apply_scd2(stored, rows, ["pickup_city_id"], "city_updated_at", ["pickup_city", "region", "state"])
-    return history.select(*DIM_LOCATION, "__START_AT", "__END_AT")
+def location_versions(rows: DataFrame) -> DataFrame:
+    """``pickup_city_rows`` as versions with half-open validity bounds."""
+    history = apply_scd2(None, rows, ["pickup_city_id"], "city_updated_at", ["pickup_city", "region", "state"])
+    return history.select(*DIM_LOCATION, SCD2_START, SCD2_END)
+
+
+def build_dim_location(rides: DataFrame, city_map: DataFrame) -> DataFrame:
+    """Type-2 history of each pickup city that rides start in."""
+    return location_versions(pickup_city_rows(rides, city_map))
 
 
 def newest_pickup_locations(rides: DataFrame, city_map: DataFrame) -> DataFrame:
@@ -167,11 +174,26 @@ def first_staged_rides(stage: DataFrame) -> DataFrame:
     return first_by_time(stage, ["ride_id"], BOOKING_TIME, others).select(*RIDE_COLUMNS)
 
 
+def driver_changes(rides: DataFrame) -> DataFrame:
+    """Each ride's driver with the values it carries, in the order of booking (``sequence``)."""
+    known = F.col("driver_id").isNotNull() & F.col(BOOKING_TIME).isNotNull()
+    return rides.where(known).select("driver_id", *DRIVER_VALUES, F.col(BOOKING_TIME).alias("sequence"))
+
+
 def latest_driver_attributes(stage: DataFrame) -> DataFrame:
     """Latest-wins type-1 driver rows sequenced by booking time (returned as ``sequence``)."""
-    attrs = ["driver_name", "driver_rating", "driver_phone", "driver_license"]
-    rows = stage.where(F.col("driver_id").isNotNull() & F.col(BOOKING_TIME).isNotNull()).select(
-        "driver_id", *attrs, F.col(BOOKING_TIME).alias("sequence")
-    )
-    order = [F.col("sequence").desc(), *ascending_nulls_last(attrs)]
-    return first_per_key(rows, ["driver_id"], order)
+    order = [F.col("sequence").desc(), *ascending_nulls_last(DRIVER_VALUES)]
+    return first_per_key(driver_changes(stage), ["driver_id"], order)
+
+
+def vehicle_type_rates(loads: DataFrame) -> DataFrame:
+    """Rate versions of each vehicle type over its lookup loads (``loaded_at``), numbered from 1.
+
+    A version opens at a type's first load and whenever a rate differs from the load before.
+    """
+    rates = ["base_rate", "per_mile", "per_minute"]
+    rows = loads.where(F.col("vehicle_type_id").isNotNull()).select("vehicle_type_id", "vehicle_type", *rates, "loaded_at")
+    rows = first_per_key(rows, ["vehicle_type_id", "loaded_at"], ascending_nulls_last([*rates, "vehicle_type"]))
+    versions = changed_versions(rows, ["vehicle_type_id"], "loaded_at", rates)
+    number = F.row_number().over(Window.partitionBy("vehicle_type_id").orderBy(SCD2_START))
+    return versions.select("vehicle_type_id", number.alias("version"), "vehicle_type", *rates, SCD2_START, SCD2_END)

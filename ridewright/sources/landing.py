@@ -66,7 +66,7 @@ class UnfinishedTable(RuntimeError):
     """Raised when a write-once target holds files but no finished write."""
 
 
-def write_once(df: DataFrame, target: str) -> bool:
+def write_once(df: DataFrame, target: str, **options) -> bool:
     """Write ``df`` as Parquet to ``target`` unless a finished write is already there.
 
     Returns True when written now, False when a finished table was found. A
@@ -77,7 +77,7 @@ def write_once(df: DataFrame, target: str) -> bool:
     if write_completed(spark, target):
         return False
     try:
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").options(**options).parquet(target)
     except AnalysisException as error:
         if "PATH_ALREADY_EXISTS" not in str(error):
             raise

@@ -13,6 +13,7 @@ from ridewright.schemas import DATASET_SCHEMAS, LOOKUPS
 RIDE_HISTORY = "ride_history"
 RIDE_MESSAGES = "ride_messages"
 DATASET_MANIFEST = "dataset_manifest"
+VEHICLE_TYPE_LOADS = "vehicle_type_loads"
 LOOKUP_NAMES = list(LOOKUPS)
 
 

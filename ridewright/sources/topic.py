@@ -65,12 +65,10 @@ def read_topic(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     return spark.readStream.format("kafka").options(**options).load()
 
 
-def read_captured_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Captured messages (Parquet, envelope schema) as a stream, oldest files first."""
+def read_captured_topic(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Captured messages (Parquet, envelope schema) as a stream, oldest files first; a trigger reads one file."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path)
 
 
 def with_decoded_value(messages: DataFrame) -> DataFrame:

@@ -1,106 +1,120 @@
-"""Incremental star-schema refresh: each wide-table micro-batch merged into the
-five type-1 dimensions, the location history and the fact, in that order.
-
-The merges are the CDC functions of ``operators.cdc`` with the orders of
-``plans.star``; because they pick rows by a total order, the tables end up the
-same as the batch definitions over all rides, whatever the batching, and a
-replayed batch changes nothing. The target tables are the state: no streaming
-state store holds every ride id ever seen.
+"""Incremental star-schema refresh: each wide-table micro-batch goes into the five type-1 dimensions,
+the location history and the fact, in that order.
+
+The targets keep each batch's winning rows (``streaming.changes``), with the orders of ``plans.star``.
+So the tables end up the same as the batch definitions over all rides, whatever the batching, and a
+replayed batch changes nothing. The targets are the state: no state store holds every ride id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridewright.operators.cdc import apply_scd1_to_touched_keys, apply_scd2
-from ridewright.operators.dedup import ascending_nulls_last
+from ridewright.operators.cdc import changed_versions
+from ridewright.operators.dedup import ascending_nulls_last, first_per_key
 from ridewright.plans import star
-from ridewright.schemas import DIM_LOCATION, FACT_COLUMNS, FACT_KEYS, RIDE_COLUMNS, SCD2_END, SCD2_START
-from ridewright.streaming.versioned import VersionedTable
-
-
-@dataclass
-class KeyedMerge:
-    """A type-1 target: rows of ``changes(batch)`` merged by ``keys``, first by ``order``.
-
-    ``columns`` are the public columns; stored rows may carry more (the sequence).
-    """
-
-    table: VersionedTable
-    changes: Callable[[DataFrame], DataFrame]
-    keys: list[str]
-    order: list[Column]
-    columns: list[str]
-    null_keys_are_values: bool = False
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch; a batch already applied (replayed after a restart) is skipped."""
-        if batch_id in self.table.versions():
-            return
-        merged = apply_scd1_to_touched_keys(
-            self.table.latest_before(batch_id), self.changes(batch), self.keys, self.order, self.null_keys_are_values
-        )
-        self.table.write(merged, batch_id)
-
-    def current(self) -> DataFrame | None:
-        stored = self.table.current()
-        return None if stored is None else stored.select(*self.columns)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` entry point when the merge runs as its own query."""
-        self.apply(batch, batch_id)
+from ridewright.schemas import DIM_LOCATION, FACT_COLUMNS, FACT_KEYS, RIDE_COLUMNS
+from ridewright.streaming.changes import UpsertTarget
+
+
+def keyed_target(
+    spark: SparkSession,
+    path: str,
+    changes: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    order: Callable[[], list[Column]],
+    columns: list[str],
+) -> UpsertTarget:
+    """A type-1 target: per ``keys`` (nulls equal) the first row by ``order``; its public columns are ``columns``."""
+    return UpsertTarget(
+        spark, path, changes, lambda rows: first_per_key(rows, keys, order()), lambda rows: rows.select(*columns)
+    )
 
 
-def ride_dedup(spark: SparkSession, path: str) -> KeyedMerge:
+def ride_dedup(spark: SparkSession, path: str) -> UpsertTarget:
     """Each staged ride once across all micro-batches (null ride ids as one value): its first
     version by booking time, however late a repeat arrives. No watermark bounds it: the
     target table itself is the deduplication state.
     """
     others = [c for c in RIDE_COLUMNS if c not in ("ride_id", "booking_timestamp")]
-    return KeyedMerge(
-        VersionedTable(spark, path),
+    return keyed_target(
+        spark,
+        path,
         lambda batch: batch.select(*RIDE_COLUMNS),
         ["ride_id"],
-        ascending_nulls_last(["booking_timestamp", *others]),
+        lambda: ascending_nulls_last(["booking_timestamp", *others]),
         RIDE_COLUMNS,
-        null_keys_are_values=True,
     )
 
 
-def city_change_feed(spark: SparkSession, path: str, read_city_map: Callable[[], DataFrame]) -> KeyedMerge:
+def city_change_feed(spark: SparkSession, path: str, read_city_map: Callable[[], DataFrame]) -> UpsertTarget:
     """Staged rides turned into a city change feed: each (pickup city, update time) once,
     nulls as values, the smallest label set winning.
     """
-    labels = ["pickup_city", "region", "state"]
-    return KeyedMerge(
-        VersionedTable(spark, path),
+    return keyed_target(
+        spark,
+        path,
         lambda batch: star.pickup_city_rows(batch, read_city_map()),
         ["pickup_city_id", "city_updated_at"],
-        ascending_nulls_last(labels),
+        lambda: ascending_nulls_last(["pickup_city", "region", "state"]),
         DIM_LOCATION,
-        null_keys_are_values=True,
     )
 
 
-def latest_driver_merge(spark: SparkSession, path: str) -> KeyedMerge:
+def latest_driver_merge(spark: SparkSession, path: str) -> UpsertTarget:
     """Latest-wins driver upsert over staged rides, sequenced by booking time (``sequence``)."""
-    attrs = ["driver_name", "driver_rating", "driver_phone", "driver_license"]
-    return KeyedMerge(
-        VersionedTable(spark, path),
-        lambda batch: batch.where(F.col("driver_id").isNotNull() & F.col("booking_timestamp").isNotNull()).select(
-            "driver_id", *attrs, F.col("booking_timestamp").alias("sequence")
-        ),
+    return keyed_target(
+        spark,
+        path,
+        star.driver_changes,
         ["driver_id"],
-        [F.col("sequence").desc(), *ascending_nulls_last(attrs)],
-        ["driver_id", *attrs, "sequence"],
+        lambda: [F.col("sequence").desc(), *ascending_nulls_last(star.DRIVER_VALUES)],
+        ["driver_id", *star.DRIVER_VALUES, "sequence"],
     )
 
 
+def driver_history(spark: SparkSession, path: str) -> UpsertTarget:
+    """Every version of each driver's values, sequenced by booking time.
+
+    A row per driver and booking time stays stored, also where nothing changed: a late booking with
+    other values may fall between two equal ones and so split their version.
+    """
+    return UpsertTarget(
+        spark,
+        path,
+        star.driver_changes,
+        lambda rows: first_per_key(rows, ["driver_id", "sequence"], ascending_nulls_last(star.DRIVER_VALUES)),
+        lambda rows: changed_versions(rows, ["driver_id"], "sequence", star.DRIVER_VALUES).drop("sequence"),
+    )
+
+
+def location_history(spark: SparkSession, path: str, read_city_map: Callable[[], DataFrame]) -> UpsertTarget:
+    """Type-2 history of the cities that rides start in."""
+    labels = ["pickup_city", "region", "state"]
+    return UpsertTarget(
+        spark,
+        path,
+        lambda batch: star.pickup_city_rows(batch, read_city_map()),
+        lambda rows: first_per_key(rows, ["pickup_city_id", "city_updated_at"], ascending_nulls_last(labels)),
+        star.location_versions,
+    )
+
+
+def dimension_target(spark: SparkSession, path: str, columns: list[str]) -> UpsertTarget:
+    """A type-1 dimension whose key is the first of ``columns``; the first seen values win."""
+    return keyed_target(
+        spark, path, lambda batch: star.dimension_changes(batch, columns), columns[:1], lambda: star.first_seen_order(columns), columns
+    )
+
+
+def fact_target(spark: SparkSession, path: str) -> UpsertTarget:
+    return keyed_target(spark, path, star.fact_changes, FACT_KEYS, star.fact_order, FACT_COLUMNS)
+
+
 def merge_stream(stream: DataFrame, writer, checkpoint: str) -> StreamingQuery:
     """Run a ``foreachBatch`` writer over a stream until its input is drained."""
     return (
@@ -119,58 +133,30 @@ class StarSchemaRefresh:
     """
 
     def __init__(self, spark: SparkSession, root: str, read_city_map: Callable[[], DataFrame]):
-        self.spark = spark
         self.root = root.rstrip("/")
-        self.read_city_map = read_city_map
-        self.dimensions = {
-            name: KeyedMerge(
-                VersionedTable(spark, f"{self.root}/{name}"),
-                (lambda cols: lambda batch: star.dimension_changes(batch, cols))(cols),
-                [cols[0]],
-                star.first_seen_order(cols),
-                cols,
-            )
-            for name, cols in star.TYPE1_DIMENSIONS.items()
-        }
-        self.location = VersionedTable(spark, f"{self.root}/dim_location")
-        self.fact = KeyedMerge(
-            VersionedTable(spark, f"{self.root}/fact"), star.fact_changes, FACT_KEYS, star.fact_order(), FACT_COLUMNS
-        )
+        self.targets = {name: dimension_target(spark, f"{self.root}/{name}", cols) for name, cols in star.TYPE1_DIMENSIONS.items()}
+        self.targets["dim_location"] = location_history(spark, f"{self.root}/dim_location", read_city_map)
+        self.targets["fact"] = fact_target(spark, f"{self.root}/fact")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for merge in self.dimensions.values():
-                merge.apply(batch, batch_id)
-            if batch_id not in self.location.versions():
-                self._apply_location(batch, batch_id)
-            self.fact.apply(batch, batch_id)
+            for target in self.targets.values():
+                target.apply(batch, batch_id)
         finally:
             batch.unpersist()
 
-    def _apply_location(self, batch: DataFrame, batch_id: int) -> None:
-        rows = star.pickup_city_rows(batch, self.read_city_map())
-        history = apply_scd2(
-            self.location.latest_before(batch_id),
-            rows,
-            ["pickup_city_id"],
-            "city_updated_at",
-            ["pickup_city", "region", "state"],
-        ).select(*DIM_LOCATION, SCD2_START, SCD2_END)
-        self.location.write(history, batch_id)
+    def compact(self) -> None:
+        for target in self.targets.values():
+            target.compact()
 
     def tables(self) -> dict[str, DataFrame | None]:
         """Current public rows of each target."""
-        out = {name: merge.current() for name, merge in self.dimensions.items()}
-        out["dim_location"] = self.location.current()
-        out["fact"] = self.fact.current()
-        return out
+        return {name: target.current() for name, target in self.targets.items()}
 
     def register_views(self) -> list[str]:
         """Expose each written target to SQL as a temporary view under its name."""
-        names = []
-        for name, df in self.tables().items():
-            if df is not None:
-                df.createOrReplaceTempView(name)
-                names.append(name)
-        return names
+        written = {name: df for name, df in self.tables().items() if df is not None}
+        for name, df in written.items():
+            df.createOrReplaceTempView(name)
+        return list(written)

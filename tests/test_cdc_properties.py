@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ridewright.operators.cdc import apply_scd1, apply_scd1_to_touched_keys, apply_scd2
+from ridewright.operators.cdc import apply_scd1, apply_scd2, changed_versions
 from ridewright.operators.dedup import ascending_nulls_last
 
 from rows import difference
@@ -56,14 +56,16 @@ def _history(rows):
 @given(rows=changes, cuts=splits)
 def test_scd1_is_independent_of_batching(spark, rows, cuts):
     order = [F.col("seq").desc(), *ascending_nulls_last(["value"])]
-    stored = touched = None
+    stored = winners = None
     for batch in _batches(rows, cuts):
         stored = apply_scd1(stored, _frame(spark, batch), ["key"], order)
-        touched = apply_scd1_to_touched_keys(touched, _frame(spark, batch), ["key"], order)
+        own = apply_scd1(None, _frame(spark, batch), ["key"], order)
+        winners = own if winners is None else winners.union(own)
     replayed = apply_scd1(stored, _frame(spark, rows[::-1]), ["key"], order)
     expected = _latest_wins(rows)
     assert difference(stored.collect(), expected) == ""
-    assert difference(touched.collect(), expected) == ""
+    # Merging only each batch's winners gives the same.
+    assert difference(apply_scd1(None, winners, ["key"], order).collect(), expected) == ""
     assert difference(replayed.collect(), expected) == ""
 
 
@@ -75,3 +77,21 @@ def test_scd2_is_independent_of_batching(spark, rows, cuts):
         stored = apply_scd2(stored, _frame(spark, batch), ["key"], "seq", ["value"], "start", "end")
     got = stored.select("key", "value", "seq", "end").collect()
     assert difference(got, _history(rows)) == ""
+
+
+@SETTINGS
+@given(rows=changes)
+def test_versions_open_only_on_change(spark, rows):
+    first = {}
+    for key, value, seq in rows:
+        if key is not None and seq is not None:
+            old = first.get((key, seq), value)
+            first[(key, seq)] = min(old, value, key=lambda v: (v is None, v or ""))
+    opened = []
+    for key, seq in sorted(first):
+        if not opened or opened[-1][0] != key or opened[-1][1] != first[(key, seq)]:
+            opened.append((key, first[(key, seq)], seq))
+    expected = [(*row, after[2] if after and after[0] == row[0] else None) for row, after in zip(opened, [*opened[1:], None])]
+    one_each = spark.createDataFrame([(k, v, s) for (k, s), v in first.items()], "key int, value string, seq int")
+    got = changed_versions(one_each, ["key"], "seq", ["value"], "start", "end").select("key", "value", "start", "end")
+    assert difference(got.collect(), expected) == ""

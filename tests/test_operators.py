@@ -201,16 +201,27 @@ def test_spec_predicates_on_any_single_entry(spark):
     assert run("b.miles >= 10", "e.card = false") == []
 
 
-def test_touched_key_merge_equals_full_merge(spark):
-    from ridewright.operators.cdc import apply_scd1_to_touched_keys
-
-    order = [F.col("seq").desc(), *ascending_nulls_last(["value"])]
-    full = touched = None
-    batches = [*CHANGE_BATCHES, [(None, "N", 1), (3, "Z", 5)], [(None, "M", 2)]]
-    for batch in batches:
-        full = apply_scd1(full, _changes(spark, batch), ["key"], order, null_keys_are_values=True)
-        touched = apply_scd1_to_touched_keys(touched, _changes(spark, batch), ["key"], order, null_keys_are_values=True)
-        assert difference(touched.collect(), full.collect()) == ""
-    assert difference(touched.collect(), [(1, "C", 30), (2, "X", 40), (None, "M", 2), (3, "Z", 5)]) == ""
-    fallback = apply_scd1_to_touched_keys(full, _changes(spark, CHANGE_BATCHES[0]), ["key"], order, True, max_keys=0)
-    assert difference(fallback.collect(), full.collect()) == ""
+def test_upsert_target_stores_only_winners_and_compacts(spark, scratch_dir):
+    from ridewright.operators.dedup import first_per_key
+    from ridewright.streaming.changes import UpsertTarget
+
+    def opened():
+        order = [F.col("seq").desc(), *ascending_nulls_last(["value"])]
+        return UpsertTarget(spark, f"{scratch_dir}/target", lambda rows: rows, lambda rows: first_per_key(rows, ["key"], order), lambda rows: rows)
+
+    target, full = opened(), None
+    assert target.current() is None
+    for number, batch in enumerate([*CHANGE_BATCHES, [(None, "N", 1), (3, "Z", 5), (3, "Y", 4)], [(None, "M", 2)]]):
+        target.apply(_changes(spark, batch), number)
+        full = apply_scd1(full, _changes(spark, batch), ["key"], [F.col("seq").desc(), F.col("value")], null_keys_are_values=True)
+        assert difference(target.current().collect(), full.collect()) == ""
+        stored = spark.read.parquet(f"{scratch_dir}/target/batch={number}")
+        assert stored.count() == len({row[0] for row in batch})  # its own keys, not the table's
+    expected = [(1, "C", 30), (2, "X", 40), (None, "M", 2), (3, "Z", 5)]
+    target.compact()
+    for table in (target, opened()):  # a restarted one finds the compaction too
+        assert difference(table.current().collect(), expected) == ""
+        assert table.stored().count() == len(expected)
+        table.apply(_changes(spark, [(1, "ignored", 99)]), 0)  # replayed
+    target.apply(_changes(spark, [(1, "D", 50)]), number + 1)
+    assert difference(opened().current().collect(), [(1, "D", 50), *expected[1:]]) == ""

@@ -35,7 +35,7 @@ def _run(spark, folder, root):
 
 def test_refresh_equals_batch_and_survives_rerun(spark, small_folder, scratch_dir):
     writer = _run(spark, small_folder, scratch_dir)
-    batches = writer.fact.table.versions()
+    batches = writer.targets["fact"].batches()
     assert len(batches) > 1, "the refresh should have run several micro-batches"
     expected = {
         "dim_passenger": jobs.build_dim_passenger,
@@ -65,8 +65,8 @@ def test_replayed_batch_changes_nothing(spark, small_folder, scratch_dir):
     writer = _run(spark, small_folder, scratch_dir)
     before = _tables(writer)
     obt = spark.read.parquet(RefreshLayout(scratch_dir).path("silver_obt"))
-    last = writer.fact.table.versions()[-1]
-    restarted = StarSchemaRefresh(spark, writer.root, writer.read_city_map)
+    last = writer.targets["fact"].batches()[-1]
+    restarted = StarSchemaRefresh(spark, writer.root, lambda: read_dataset(spark, small_folder, "city_map"))
     restarted(obt.limit(50), last)  # a restart replays the last batch: already applied, skipped
     for name, rows in _tables(restarted).items():
         assert difference(rows, before[name]) == "", name
@@ -90,7 +90,7 @@ def test_latest_driver_upsert_stream_equals_batch(spark, small_folder, scratch_d
     for _ in range(2):  # the second run restarts from the checkpoint and finds nothing new
         stream = stream_table(spark, staged_path, RIDE_SCHEMA, max_files_per_trigger=1)
         run_to_end(merge_stream(stream, merge, f"{scratch_dir}/_cp/drivers"))
-    assert len(merge.table.versions()) == BATCH_FILES
+    assert len(merge.batches()) == BATCH_FILES
     assert difference(merge.current().collect(), jobs.driver_latest_scd1(spark, small_folder).collect()) == ""
 
 
@@ -106,7 +106,7 @@ def test_ride_dedup_and_city_feed_streams_equal_batch(spark, small_folder, scrat
     for merge, name in ((dedup, "dedup"), (feed, "feed")):
         stream = stream_table(spark, staged_path, RIDE_SCHEMA, max_files_per_trigger=1)
         run_to_end(merge_stream(stream, merge, f"{scratch_dir}/_cp/{name}"))
-        assert len(merge.table.versions()) > 1
+        assert len(merge.batches()) > 1
     assert difference(dedup.current().collect(), jobs.dedup_ride_stream(spark, small_folder).collect()) == ""
     assert difference(feed.current().collect(), jobs.city_change_feed(spark, small_folder).collect()) == ""
 
@@ -139,17 +139,50 @@ def test_refresh_picks_up_messages_arriving_between_runs(spark, small_folder, sc
         assert difference(tables[name].collect(), job(spark, small_folder).collect()) == "", name
 
 
-def test_unfinished_version_is_ignored_and_replaced(spark, scratch_dir):
-    import os
+def test_unfinished_batch_is_ignored_and_replaced(spark, scratch_dir):
+    from ridewright.streaming.changes import UpsertTarget
 
-    from ridewright.streaming.versioned import VersionedTable
+    def opened():
+        return UpsertTarget(spark, f"{scratch_dir}/target", *[lambda rows: rows] * 3)
 
-    table = VersionedTable(spark, f"{scratch_dir}/target")
-    table.write(spark.createDataFrame([(1,)], "x int"), 0)
+    opened().apply(spark.createDataFrame([(1,)], "x int"), 0)
     # What a failure during batch 1's write leaves: an attempt folder without its marker.
     spark.createDataFrame([(9,)], "x int").write.parquet(f"{scratch_dir}/target/batch=1/attempt=0abc")
     os.remove(f"{scratch_dir}/target/batch=1/attempt=0abc/_SUCCESS")
-    restarted = VersionedTable(spark, f"{scratch_dir}/target")
-    assert restarted.versions() == [0]
-    restarted.write(spark.createDataFrame([(2,)], "x int"), 1)
-    assert [r[0] for r in VersionedTable(spark, f"{scratch_dir}/target").current().collect()] == [2]
+    restarted = opened()
+    assert restarted.batches() == [0]
+    restarted.apply(spark.createDataFrame([(2,)], "x int"), 1)
+    assert sorted(r[0] for r in opened().current().collect()) == [1, 2]
+
+
+def test_late_booking_splits_a_drivers_version(spark, scratch_dir):
+    from ridewright.schemas import RIDE_SCHEMA
+    from ridewright.streaming.star_refresh import driver_history
+
+    def rides(*rows):  # made-up drivers
+        table = spark.createDataFrame(rows, "driver_id string, driver_phone string, booking_timestamp string")
+        missing = [c for c in RIDE_SCHEMA.names if c not in table.columns]
+        return table.selectExpr("* except (booking_timestamp)", "timestamp(booking_timestamp) AS booking_timestamp", *(f"null AS {c}" for c in missing))
+
+    history = driver_history(spark, f"{scratch_dir}/history")
+    history.apply(rides(("d", "1", "2026-01-01"), ("d", "1", "2026-01-09"), ("d", None, "2026-02-01")), 0)
+    assert history.current().count() == 2
+    history.apply(rides(("d", "2", "2026-01-05"), (None, "3", "2026-01-05"), ("d", "3", None)), 1)
+    found = [(r.driver_phone, str(r["__START_AT"])[:10], str(r["__END_AT"])[:10]) for r in history.current().orderBy("__START_AT").collect()]
+    days = ["2026-01-01", "2026-01-05", "2026-01-09", "2026-02-01", "None"]
+    assert found == list(zip(["1", "2", "1", None], days, days[1:]))
+
+
+def test_later_lookup_load_reaches_the_next_runs_rides(spark, small_folder, scratch_dir):
+    from ridewright.streaming.refresh import load_lookups, loaded_lookups
+
+    layout = RefreshLayout(scratch_dir)
+    load_lookups(spark, small_folder, layout)
+    before = loaded_lookups(spark, layout)["city_map"].count()
+    # A made-up newer version of a city.
+    newer = spark.createDataFrame([(1, "Renamed", "ZZ", "Nowhere", "2031-01-01T00:00:00.000+00:00")], loaded_lookups(spark, layout)["city_map"].schema)
+    newer.write.mode("append").parquet(layout.path("raw_city_map"))
+    assert loaded_lookups(spark, layout)["city_map"].count() == before + 1
+    _run(spark, small_folder, scratch_dir)
+    cities = spark.table("silver_obt").where("pickup_city_id = 1").select("pickup_city", "region").distinct().collect()
+    assert [tuple(city) for city in cities] == [("Renamed", "Nowhere")]
