@@ -17,6 +17,7 @@ _MENTION = re.compile(r"\{([a-z_]+)\}")
 # Query name -> statement file (without .sql).
 QUERY_STATEMENTS = {
     "stage_rides": "staged_rides",
+    "rebuild_staging_from_topic": "staged_rides",
     "parse_ride_messages": "parsed_ride_messages",
     "ingest_ride_messages": "raw_messages",
     "load_ride_history_once": "ride_history_rows",

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ridewright.operators.lookups import latest_versions, newest_vehicle_types, small_tables, typed_city_map
 from ridewright.plans import checks, history, producer, reports, star
-from ridewright.plans.staging import parse_messages, stage_rides as staged
+from ridewright.plans.staging import parse_messages, stage_history, stage_rides as staged
 from ridewright.plans.wide import enrich_rides, enrich_rides_with, keep_ride_columns_after_type_make
+from ridewright.schemas import MESSAGE_SCHEMA
 from ridewright.session import run_dir, use_utc
 from ridewright.sources import landing
 from ridewright.sources.tables import (
@@ -30,8 +31,7 @@ from ridewright.sources.tables import (
     read_lookups,
     schema_of_table,
 )
-from ridewright.sources.topic import ride_messages as to_messages
-from ridewright.sources.topic import with_decoded_value
+from ridewright.sources.topic import capture_messages, publish_offline, read_captured_topic, with_decoded_value
 from ridewright.streaming import flows, refresh
 from ridewright.streaming.changes import UpsertTarget
 from ridewright.streaming.star_refresh import (
@@ -45,6 +45,7 @@ from ridewright.streaming.star_refresh import (
 )
 
 DEFAULT_CITY_ID = 1
+TOPIC = "ride-bookings"
 
 
 def upserted(rides: DataFrame, make_target: Callable[[SparkSession, str], UpsertTarget]) -> DataFrame:
@@ -58,6 +59,13 @@ def upserted(rides: DataFrame, make_target: Callable[[SparkSession, str], Upsert
     return target.current()
 
 
+def appended(stream: DataFrame) -> DataFrame:
+    """Append a stream to a new table, to the end of its input, and return the table's rows."""
+    folder = run_dir(stream.sparkSession, "appended")
+    flows.run_to_end(flows.append_stream(stream, f"{folder}/table", f"{folder}/_checkpoint"))
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
+
+
 class RideData:
     """Lazy DataFrames of one dataset folder and the tables derived from it."""
 
@@ -84,6 +92,13 @@ class RideData:
     def stage(self) -> DataFrame:
         return staged(self.history, self.messages)
 
+    @cached_property
+    def topic_stream(self) -> DataFrame:
+        """The captured topic from its earliest offsets, in bounded batches."""
+        topic = run_dir(self.spark, "topic")
+        capture_messages(self.messages, topic)
+        return read_captured_topic(self.spark, topic)
+
     @cached_property
     def stage_stream(self) -> DataFrame:
         """The staged rides as a stream of both flows."""
@@ -163,8 +178,8 @@ def load_ride_history_once(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_ride_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Captured topic messages with the value decoded to text (the raw message table)."""
-    return with_decoded_value(RideData(spark, folder).messages)
+    """The topic appended to the raw message table, with each value decoded to text."""
+    return appended(with_decoded_value(RideData(spark, folder).topic_stream))
 
 
 def history_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,8 +211,8 @@ def parse_ride_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_rides(spark: SparkSession, folder: str) -> DataFrame:
-    """Historical rides and parsed messages as one staging table."""
-    return RideData(spark, folder).stage
+    """Historical rides and parsed messages appended to one staging table."""
+    return appended(RideData(spark, folder).stage_stream)
 
 
 def preview_rides(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -206,8 +221,18 @@ def preview_rides(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def enrich_rides_obt(spark: SparkSession, folder: str) -> DataFrame:
-    """The 58-column wide table over each lookup's latest version."""
-    return RideData(spark, folder).obt("latest")
+    """The staged rides appended to the 58-column wide table, over each lookup's latest version."""
+    data = RideData(spark, folder)
+    return appended(flows.widened(data.stage_stream, data.lookups))
+
+
+def rebuild_staging_from_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the historical rides to the captured topic, then stage all rides from the topic alone."""
+    data = RideData(spark, folder)
+    topic = run_dir(data.spark, "topic")
+    capture_messages(data.messages, topic)
+    publish_offline(stage_history(data.history), topic, TOPIC)
+    return appended(parse_messages(read_captured_topic(data.spark, topic)))
 
 
 def enrich_from_loaded_lookups(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,8 +467,17 @@ def late_ride_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages whose value is not one JSON object, with the reason."""
-    return checks.quarantined_payloads(RideData(spark, folder).messages)
+    """Messages whose value is not one JSON object, with the reason; the others go to a table of their own."""
+    topic = RideData(spark, folder).topic_stream
+    appended(checks.sound_payloads(topic))
+    return appended(checks.quarantined_payloads(topic))
+
+
+def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, mistyped and unknown fields of the messages against the historical table's columns."""
+    data = RideData(spark, folder)
+    as_stored = data.spark.read.parquet(dataset_path(folder, RIDE_HISTORY)).schema
+    return checks.schema_drift(data.messages, as_stored)
 
 
 # Producer rules
@@ -497,5 +531,8 @@ def refresh_table_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_ride_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyless messages publishing would send for every staged ride."""
-    return to_messages(RideData(spark, folder).stage)
+    """Publish every staged ride to a new topic and return the messages it then holds."""
+    data = RideData(spark, folder)
+    topic = run_dir(data.spark, "topic")
+    publish_offline(data.stage, topic, TOPIC)
+    return data.spark.read.schema(MESSAGE_SCHEMA).parquet(topic).select("key", "value")

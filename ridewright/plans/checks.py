@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridewright.functions.numbers import fare_columns
 from ridewright.functions.payload import decode_value, payload_problem
@@ -168,6 +169,44 @@ def quarantined_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
+def sound_payloads(messages: DataFrame) -> DataFrame:
+    """The other messages, unchanged: those whose value is one JSON object."""
+    return messages.where(payload_problem("value").isNull())
+
+
+# What ``schema_of_variant`` calls JSON values that fit a column's type. Numbers with a fraction are
+# decimals or doubles, and so are integers beyond 64 bits.
+FITTING_KINDS = {"string": ["STRING"], "double": ["BIGINT", "DECIMAL", "DOUBLE"], "bigint": ["BIGINT"]}
+
+
+def schema_drift(messages: DataFrame, expected: StructType) -> DataFrame:
+    """Per field of ``expected`` or of any message: messages with and without it, and how many have a value of another type.
+
+    Only messages that are one JSON object count. A null fits every type.
+    """
+    spark = messages.sparkSession
+    parsed = F.try_parse_json(F.col("value").cast("string"))
+    objects = sound_payloads(messages).select(F.try_variant_get(parsed, "$", "map<string,variant>").alias("fields"))
+    found = objects.select(F.explode("fields").alias("field", "value")).select(
+        "field", F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0).alias("kind")
+    )
+    kinds = [(f.name, f.dataType.simpleString(), FITTING_KINDS[f.dataType.simpleString()]) for f in expected.fields]
+    columns = spark.createDataFrame(kinds, "field string, expected_type string, fitting array<string>")
+    counts = found.groupBy("field", "kind").count()
+    fits = (F.col("kind") == "VOID") | F.array_contains("fitting", F.col("kind"))
+    total = objects.count()
+    present = F.coalesce(F.sum("count"), F.lit(0))
+    return (
+        counts.join(columns, "field", "full")
+        .groupBy("field", "expected_type")
+        .agg(
+            present.alias("present"),
+            (F.lit(total) - present).alias("absent"),
+            F.when(F.col("expected_type").isNotNull(), F.coalesce(F.sum(F.when(~fits, F.col("count"))), F.lit(0))).alias("mistyped"),
+        )
+    )
+
+
 def ride_fanout(stage: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Per non-null ride id: staged rows and the wide-table rows plain joins make of them.
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ridewright.functions.payload import decode_value, encode_ride
 from ridewright.schemas import MESSAGE_SCHEMA
+from ridewright.session import run_dir
+from ridewright.sources.landing import table_exists, write_once
 
 # Offsets per micro-batch and consumer timeouts of the ride ingest.
 MAX_OFFSETS_PER_TRIGGER = 10_000
@@ -65,6 +67,11 @@ def read_topic(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     return spark.readStream.format("kafka").options(**options).load()
 
 
+def capture_messages(messages: DataFrame, folder: str) -> None:
+    """Write captured messages as a topic folder, once. No file has more of them than a trigger may read."""
+    write_once(messages, folder, maxRecordsPerFile=MAX_OFFSETS_PER_TRIGGER)
+
+
 def read_captured_topic(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Captured messages (Parquet, envelope schema) as a stream, oldest files first; a trigger reads one file."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
@@ -101,3 +108,36 @@ def publish(
         .options(**(extra_options or {}))
         .save()
     )
+
+
+def publish_offline(rides: DataFrame, folder: str, topic: str) -> None:
+    """Append every ride to a topic kept as message files in ``folder``, for want of a broker.
+
+    A partition's new messages take the offsets after its last one, without gaps. Each write task
+    fills one topic partition, so offsets follow from the tasks' counts and nothing is sorted. A
+    failed write fails the job and leaves no messages.
+    """
+    spark = rides.sparkSession
+    written = run_dir(spark, "unnumbered-messages")
+    # Stored first, as a repeated task may number its rows in another way. The upper bits name the task.
+    ride_messages(rides).withColumn("row", F.monotonically_increasing_id()).write.parquet(written)
+    messages = spark.read.schema("key binary, value binary, row long").parquet(written).withColumn("task", F.shiftright("row", 33))
+    last = {0: -1}
+    if table_exists(spark, folder):
+        stored = spark.read.schema(MESSAGE_SCHEMA).parquet(folder).where(F.col("topic") == topic)
+        last = dict(stored.groupBy("partition").agg(F.max("offset")).collect()) or last  # a row per partition
+    partitions, places = sorted(last), []
+    for task, count in sorted(messages.groupBy("task").count().collect()):  # a row per task
+        partition = partitions[task % len(partitions)]
+        places.append((task, partition, last[partition] + 1 - (task << 33)))
+        last[partition] += count
+    numbered = messages.join(F.broadcast(spark.createDataFrame(places, "task long, partition int, shift long")), "task")
+    numbered.select(
+        "key",
+        "value",
+        F.lit(topic).alias("topic"),
+        "partition",
+        (F.col("row") + F.col("shift")).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(1).alias("timestampType"),
+    ).write.mode("append").option("maxRecordsPerFile", MAX_OFFSETS_PER_TRIGGER).parquet(folder)

@@ -92,10 +92,13 @@ def wide_table_stream(
     ``read_lookups`` is called when the query is built, so every run sees the
     lookups as they are then (a Parquet listing is fixed once read).
     """
-    rides = stream_table(spark, staging_path, RIDE_SCHEMA, max_files_per_trigger).withWatermark(
-        "booking_timestamp", WATERMARK_DELAY
-    )
-    return enrich_rides(rides, read_lookups(), versions).select(*OBT_COLUMNS)
+    return widened(stream_table(spark, staging_path, RIDE_SCHEMA, max_files_per_trigger), read_lookups(), versions)
+
+
+def widened(rides: DataFrame, lookups: dict[str, DataFrame], versions: str = "latest") -> DataFrame:
+    """A stream of staged rides, watermarked and joined to the lookups."""
+    rides = rides.withWatermark("booking_timestamp", WATERMARK_DELAY)
+    return enrich_rides(rides, lookups, versions).select(*OBT_COLUMNS)
 
 
 def run_to_end(query: StreamingQuery) -> None:

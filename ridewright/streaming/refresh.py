@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewright.schemas import DATASET_SCHEMAS, OBT_SCHEMA, RIDE_SCHEMA
-from ridewright.sources.landing import load_once, write_once
+from ridewright.sources.landing import load_once
 from ridewright.sources.tables import LOOKUP_NAMES, RIDE_HISTORY, RIDE_MESSAGES, read_dataset, read_lookups
-from ridewright.sources.topic import MAX_OFFSETS_PER_TRIGGER, read_captured_topic
+from ridewright.sources.topic import capture_messages, read_captured_topic
 from ridewright.plans.checks import quarantined_payloads
 from ridewright.streaming.flows import (
     RAW_MESSAGE_SCHEMA,
@@ -51,14 +51,6 @@ class RefreshLayout:
         return self.path(f"_checkpoints/{name}")
 
 
-def capture_topic(spark: SparkSession, source_folder: str, topic_path: str) -> None:
-    """Offline stand-in for the broker: the captured messages as a topic folder (written once).
-
-    No file has more messages than a trigger may read, and each trigger reads one file.
-    """
-    write_once(read_dataset(spark, source_folder, RIDE_MESSAGES), topic_path, maxRecordsPerFile=MAX_OFFSETS_PER_TRIGGER)
-
-
 def load_lookups(spark: SparkSession, source_folder: str, layout: RefreshLayout) -> None:
     """Append the lookups as they are now to their raw tables. Loading unchanged ones again changes no result."""
     for name, snapshot in read_lookups(spark, source_folder).items():
@@ -87,7 +79,7 @@ def refresh_star_schema(
     load_once(read_dataset(spark, source_folder, RIDE_HISTORY), layout.path("raw_ride_history"))
     load_lookups(spark, source_folder, layout)
     if topic_stream is None:
-        capture_topic(spark, source_folder, layout.path("topic"))
+        capture_messages(read_dataset(spark, source_folder, RIDE_MESSAGES), layout.path("topic"))
         topic_stream = read_captured_topic(spark, layout.path("topic"))
     run_to_end(ingest_messages(topic_stream, layout.path("rides_raw"), layout.checkpoint("ingest")))
 

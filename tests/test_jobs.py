@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridewright import jobs
+from ridewright.plans import checks, producer
 from ridewright.plans.producer import encode_labels
 from ridewright.plans.staging import parse_messages
 from ridewright.sources import landing
@@ -164,3 +165,50 @@ def test_shared_folder_comes_from_the_session(spark):
 
     assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert run_dir(spark, "job").startswith(shared_dir(spark) + "/job-")
+
+
+def test_schema_drift_equals_counting_in_python(spark, small_folder):
+    import json
+
+    columns = spark.read.parquet(dataset_path(small_folder, "ride_history")).schema
+    # Made-up values of every kind besides the captured ones.
+    texts = ['{"ride_id":1,"rating":"5"}', '{"pickup_city_id":1.0,"rating":1}', '{"pickup_city_id":1e2}', '{"pickup_city_id":9223372036854775808}']
+    texts += ['{"pickup_city_id":null,"Ride_ID":"x","ride_id":{"a":1}}', "{} x", "[{}]", "null", "", " {} ", '{"tip_amount":true,"new":[1]}']
+    captured = read_dataset(spark, small_folder, "ride_messages").select("value")
+    messages = captured.union(spark.createDataFrame([(t.encode(),) for t in texts], "value binary")).union(captured.limit(0))
+
+    found, objects = {f.name: [f.dataType.simpleString(), 0, 0] for f in columns.fields}, 0
+    for row in messages.collect():
+        try:
+            value = json.loads(bytes(row.value or b"")) if row.value is not None else None
+        except ValueError:
+            continue
+        if not isinstance(value, dict):
+            continue
+        objects += 1
+        for name, content in value.items():
+            field = found.setdefault(name, [None, 0, None])
+            field[1] += 1
+            if field[0] and content is not None:
+                number = isinstance(content, (int, float)) and not isinstance(content, bool)
+                whole = number and isinstance(content, int) and -(2**63) <= content < 2**63
+                field[2] += not {"string": isinstance(content, str), "double": number, "bigint": whole}[field[0]]
+    expected = [(name, kind, present, objects - present, wrong) for name, (kind, present, wrong) in found.items()]
+    assert difference(checks.schema_drift(messages, columns).collect(), expected) == ""
+
+
+def test_ride_timeline_derives_times_and_flags_disagreement(spark):
+    rides = spark.createDataFrame(
+        [
+            ("a", "2026-03-01T10:00:00", 30, "2026-03-01T10:30:00", "2026-03-01T09:51:30"),
+            ("b", "2026-12-31T23:50:00", 20, "2027-01-01T00:11:00", "2026-12-31T23:52:30"),  # wrong dropoff, booked late
+            ("c", None, 20, "2027-01-01T00:11:00", None),
+        ],
+        "ride_id string, pickup_timestamp string, duration_minutes bigint, dropoff_timestamp string, booking_timestamp string",
+    )
+    found = [tuple(row) for row in producer.timeline(rides).orderBy("ride_id").collect()]
+    assert found == [
+        ("a", dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 1, 10, 30), 8, True),
+        ("b", dt.datetime(2026, 12, 31, 23, 50), dt.datetime(2027, 1, 1, 0, 10), -3, False),
+        ("c", None, None, None, None),
+    ]

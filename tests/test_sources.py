@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from ridewright.schemas import MESSAGE_SCHEMA
 from ridewright.sources.topic import read_captured_topic, topic_options, with_decoded_value
 from ridewright.sources.tables import read_dataset
 from ridewright.streaming.flows import ingest_messages, run_to_end
@@ -49,3 +53,43 @@ def test_landing_keeps_microseconds_and_takes_names_literally(spark, scratch_dir
     assert sorted(report.rows) == [("city_*", False, None), ("city_map", True, 1)]
     landed = spark.read.schema("at timestamp, id long").json(f"{scratch_dir}/out/city_map")
     assert landed.collect() == rows.collect()
+
+
+def _topic_rows(spark, folder):
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(folder).orderBy("partition", "offset").collect()
+
+
+def test_offline_publishing_continues_each_partition_without_gaps(spark, small_folder, scratch_dir):
+    from ridewright.plans.staging import stage_history
+    from ridewright.sources.topic import capture_messages, publish_offline
+
+    topic, rides = f"{scratch_dir}/topic", stage_history(read_dataset(spark, small_folder, "ride_history")).repartition(5)
+    captured = read_dataset(spark, small_folder, "ride_messages").withColumn("partition", F.col("offset").cast("int") % 2)
+    numbers = F.row_number().over(Window.partitionBy("partition").orderBy("offset")) - 1
+    captured = captured.withColumn("offset", numbers.cast("long"))
+    capture_messages(captured, topic)
+    for times in (1, 2):
+        publish_offline(rides, topic, "ride-bookings")
+        rows = _topic_rows(spark, topic)
+        assert len(rows) == captured.count() + times * rides.count()
+        for partition in (0, 1):
+            offsets = [row.offset for row in rows if row.partition == partition]
+            assert offsets == list(range(len(offsets)))
+    publish_offline(rides, f"{scratch_dir}/new", "ride-bookings")
+    assert [row.offset for row in _topic_rows(spark, f"{scratch_dir}/new")] == list(range(rides.count()))
+
+
+def test_topic_is_read_in_bounded_batches(spark, scratch_dir):
+    from ridewright.sources.topic import MAX_OFFSETS_PER_TRIGGER, capture_messages, read_captured_topic
+    from ridewright.streaming.flows import run_to_end
+    from ridewright.streaming.star_refresh import merge_stream
+
+    n = 2 * MAX_OFFSETS_PER_TRIGGER + 500
+    messages = spark.range(0, n, 1, 1).selectExpr(
+        "CAST(null AS binary) AS key", "CAST('{}' AS binary) AS value", "'t' AS topic", "0 AS partition", "id AS offset",
+        "timestamp '2026-01-01' AS timestamp", "1 AS timestampType",
+    )
+    capture_messages(messages, f"{scratch_dir}/topic")
+    sizes = []
+    run_to_end(merge_stream(read_captured_topic(spark, f"{scratch_dir}/topic"), lambda batch, _: sizes.append(batch.count()), f"{scratch_dir}/cp"))
+    assert sum(sizes) == n and len(sizes) > 2 and max(sizes) <= MAX_OFFSETS_PER_TRIGGER
