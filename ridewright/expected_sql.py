@@ -40,7 +40,9 @@ QUERY_STATEMENTS = {
     "city_change_feed": "city_change_feed",
     "distinct_pickup_locations": "newest_pickup_locations",
     "dedup_ride_stream": "first_staged_rides",
+    "hourly_city_demand": "hourly_demand",
     "distinct_ride_measures": "first_ride_measures",
+    "driver_overlapping_rides": "overlapping_rides",
     "driver_latest_scd1": "latest_driver_attributes",
     "driver_history_scd2": "driver_versions",
     "vehicle_type_rate_history": "vehicle_type_rates",

@@ -35,6 +35,7 @@ from ridewright.sources.topic import capture_messages, publish_offline, read_cap
 from ridewright.streaming import flows, refresh
 from ridewright.streaming.changes import UpsertTarget
 from ridewright.streaming.star_refresh import (
+    city_demand,
     dimension_target,
     driver_history,
     fact_target,
@@ -350,6 +351,11 @@ def dedup_ride_stream(spark: SparkSession, folder: str) -> DataFrame:
     return upserted(RideData(spark, folder).stage_stream, ride_dedup)
 
 
+def hourly_city_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides, cancellations and mean surge per pickup city and hour, kept from the ride stream."""
+    return upserted(RideData(spark, folder).stage_stream, city_demand)
+
+
 def distinct_ride_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve fact measures of each ride id's first wide-table row, without the id."""
     return star.first_ride_measures(RideData(spark, folder).obt_with("vehicle_type_map"))
@@ -455,6 +461,11 @@ def rides_in_both_flows(spark: SparkSession, folder: str) -> DataFrame:
     return checks.rides_in_both(data.history, data.messages)
 
 
+def driver_overlapping_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of rides that one driver is recorded as driving at the same time."""
+    return checks.overlapping_rides(star.first_staged_rides(RideData(spark, folder).stage))
+
+
 def unmatched_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per lookup, ride id values no lookup row carries, with how many staged rides hold them."""
     data = RideData(spark, folder)

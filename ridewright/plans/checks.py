@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from ridewright.functions.numbers import fare_columns
 from ridewright.functions.payload import decode_value, payload_problem
+from ridewright.functions.timestamps import parse_ride_time
 from ridewright.operators.lookups import broadcast_if_small
 from ridewright.plans.staging import parse_messages
 from ridewright.schemas import LOOKUP_RIDE_KEYS, LOOKUPS
@@ -22,6 +23,8 @@ from ridewright.schemas import LOOKUP_RIDE_KEYS, LOOKUPS
 LATE_AFTER = "INTERVAL 3 MINUTES"
 
 CANCELLED, COMPLETED = 2, 1
+# Microseconds in two hours, as long as most rides take at most.
+SHORTEST_SLOT = 7_200_000_000
 NO_REASON = 4
 
 
@@ -207,6 +210,36 @@ def schema_drift(messages: DataFrame, expected: StructType) -> DataFrame:
     )
 
 
+def overlapping_rides(rides: DataFrame) -> DataFrame:
+    """Pairs of rides that one driver drove at the same time; ``rides`` holds each ride once.
+
+    Two rides overlap when the later pickup falls into the earlier ride. So each ride is laid over time
+    slots at least as long as itself, two at most, and meets the pickups in them. Only lengths that
+    occur are looked up. A driver's rides are spread over slots, however many there are.
+    """
+    pickup, dropoff = (F.unix_micros(parse_ride_time(f"{end}_timestamp")) for end in ("pickup", "dropoff"))
+    known = F.col("ride_id").isNotNull() & F.col("driver_id").isNotNull()
+    times = rides.where(known).select("driver_id", "ride_id", pickup.alias("pickup"), dropoff.alias("dropoff")).where("dropoff > pickup")
+    # Twice the shortest slot, four times, ... for longer rides.
+    doublings = F.greatest(F.lit(0), F.ceil(F.log2((F.col("dropoff") - F.col("pickup")) / SHORTEST_SLOT)))
+    times = times.withColumn("slot", (F.pow(F.lit(2), doublings) * SHORTEST_SLOT).cast("long"))
+    lengths = [row.slot for row in times.select("slot").distinct().collect()]  # a few dozen at most
+    earlier = times.select(
+        "driver_id", "slot", F.explode(F.expr("sequence(pickup div slot, (dropoff - 1) div slot)")).alias("number"),
+        F.col("ride_id").alias("first_ride_id"), F.col("pickup").alias("first_pickup"), F.col("dropoff").alias("first_dropoff"),
+    )
+    later = times.drop("slot").select("*", F.explode(F.array(*map(F.lit, lengths)).cast("array<long>")).alias("slot")).withColumn("number", F.expr("pickup div slot"))
+    follows = (F.col("pickup") > F.col("first_pickup")) | ((F.col("pickup") == F.col("first_pickup")) & (F.col("ride_id") > F.col("first_ride_id")))
+    pairs = earlier.join(later, ["driver_id", "slot", "number"]).where(follows & (F.col("pickup") < F.col("first_dropoff")))
+    return pairs.select(
+        "driver_id",
+        "first_ride_id",
+        F.col("ride_id").alias("second_ride_id"),
+        F.timestamp_micros("pickup").alias("overlap_start"),
+        F.timestamp_micros(F.least("dropoff", "first_dropoff")).alias("overlap_end"),
+    )
+
+
 def ride_fanout(stage: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Per non-null ride id: staged rows and the wide-table rows plain joins make of them.
 

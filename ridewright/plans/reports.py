@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridewright.functions.numbers import exact_money_sum
 from ridewright.functions.timestamps import month_start
+from ridewright.plans.checks import CANCELLED
 from ridewright.plans.history import current_versions
 
 # Relative standard deviation asked of the distinct-passenger sketch. With 1%
@@ -104,3 +105,13 @@ def passenger_totals(fact: DataFrame) -> DataFrame:
             exact_money_sum("total_fare").alias("fare_total"),
         )
     )
+
+
+def hourly_demand(rides: DataFrame) -> DataFrame:
+    """Rides, cancellations and mean surge per pickup city and UTC hour of booking; ``rides`` holds each ride once."""
+    known = rides.where(F.col("ride_id").isNotNull() & F.col("booking_timestamp").isNotNull())
+    return known.groupBy("pickup_city_id", F.date_trunc("hour", "booking_timestamp").alias("hour_start")).agg(
+        F.count("*").alias("rides"),
+        F.count_if(F.col("ride_status_id") == CANCELLED).alias("cancelled"),
+        F.avg("surge_multiplier").alias("surge_avg"),
+    )

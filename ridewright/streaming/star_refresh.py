@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridewright.operators.cdc import changed_versions
 from ridewright.operators.dedup import ascending_nulls_last, first_per_key
-from ridewright.plans import star
+from ridewright.plans import reports, star
 from ridewright.schemas import DIM_LOCATION, FACT_COLUMNS, FACT_KEYS, RIDE_COLUMNS
 from ridewright.streaming.changes import UpsertTarget
 
@@ -51,6 +51,15 @@ def ride_dedup(spark: SparkSession, path: str) -> UpsertTarget:
     )
 
 
+def city_demand(spark: SparkSession, path: str) -> UpsertTarget:
+    """Hourly demand per pickup city. The rides behind it are stored once each, so a late, repeated or
+    changed one corrects its hour however long ago that was.
+    """
+    target = ride_dedup(spark, path)
+    target.public = reports.hourly_demand
+    return target
+
+
 def city_change_feed(spark: SparkSession, path: str, read_city_map: Callable[[], DataFrame]) -> UpsertTarget:
     """Staged rides turned into a city change feed: each (pickup city, update time) once,
     nulls as values, the smallest label set winning.

@@ -225,3 +225,23 @@ def test_upsert_target_stores_only_winners_and_compacts(spark, scratch_dir):
         table.apply(_changes(spark, [(1, "ignored", 99)]), 0)  # replayed
     target.apply(_changes(spark, [(1, "D", 50)]), number + 1)
     assert difference(opened().current().collect(), [(1, "D", 50), *expected[1:]]) == ""
+
+
+def test_overlapping_rides_equal_a_comparison_of_all_pairs(spark):
+    import datetime as dt
+    import random
+
+    from ridewright.plans.checks import overlapping_rides
+
+    rng, rides = random.Random(1), []
+    for n in range(160):  # made-up rides; some last months
+        start = dt.datetime(2026, 1, 1) + dt.timedelta(minutes=5 * rng.randrange(2000))
+        length = dt.timedelta(minutes=rng.choice([0, -5, 5, 30, 60, 120, 121, 60_000]))
+        rides.append((f"r{n:03}", rng.choice(["busy", "busy", "other"]), start, start + length))
+    table = spark.createDataFrame([(r, d, a.isoformat(), b.isoformat()) for r, d, a, b in rides], "ride_id string, driver_id string, pickup_timestamp string, dropoff_timestamp string")
+    real = sorted((ride for ride in rides if ride[3] > ride[2]), key=lambda ride: (ride[2], ride[0]))
+    expected = [
+        (a[1], a[0], b[0], b[2], min(a[3], b[3])) for i, a in enumerate(real) for b in real[i + 1 :] if a[1] == b[1] and b[2] < a[3]
+    ]
+    assert difference(overlapping_rides(table).collect(), expected) == ""
+    assert overlapping_rides(table.limit(0)).collect() == []
