@@ -107,10 +107,17 @@ class RideData:
         history, messages = (dataset_path(self.folder, f"{{{name}}}") for name in (RIDE_HISTORY, RIDE_MESSAGES))
         return flows.staging_stream(self.spark, history, messages)
 
+    @cached_property
+    def driver_stream(self) -> DataFrame:
+        """What the staged rides say of their drivers, as a stream."""
+        return self.stage_stream.select("driver_id", *star.DRIVER_VALUES, star.BOOKING_TIME)
+
     def upserted_dimension(self, name: str, *needed: str) -> DataFrame:
         """A type-1 dimension kept by upserts from the wide table, restricted to the lookups it reads."""
-        wide = enrich_rides_with(self.stage_stream, self.lookups, list(needed))
-        return upserted(wide, lambda spark, path: dimension_target(spark, path, star.TYPE1_DIMENSIONS[name]))
+        columns = star.TYPE1_DIMENSIONS[name]
+        # Columns are picked before the batches are formed, so that the scans read no others.
+        wide = star.dimension_changes(enrich_rides_with(self.stage_stream, self.lookups, list(needed)), columns)
+        return upserted(wide, lambda spark, path: dimension_target(spark, path, columns))
 
     def obt(self, versions: str = "latest") -> DataFrame:
         return enrich_rides(self.stage, self.lookups, versions)
@@ -316,23 +323,23 @@ def build_dim_booking(spark: SparkSession, folder: str) -> DataFrame:
 def build_dim_location(spark: SparkSession, folder: str) -> DataFrame:
     """Location history: type-2 versions of each pickup city rides start in, with validity bounds."""
     data = RideData(spark, folder)
-    return upserted(data.stage_stream, lambda spark, path: location_history(spark, path, lambda: data.lookups["city_map"]))
+    return upserted(data.stage_stream.select("pickup_city_id"), lambda spark, path: location_history(spark, path, lambda: data.lookups["city_map"]))
 
 
 def build_fact_rides(spark: SparkSession, folder: str) -> DataFrame:
     """Ride fact: one row per ride and entity-id combination with distance, duration, fare and rates."""
     data = RideData(spark, folder)
-    return upserted(enrich_rides_with(data.stage_stream, data.lookups, ["vehicle_type_map"]), fact_target)
+    return upserted(star.fact_changes(enrich_rides_with(data.stage_stream, data.lookups, ["vehicle_type_map"])), fact_target)
 
 
 def driver_latest_scd1(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's latest attributes by booking time (latest-wins type-1 upsert)."""
-    return upserted(RideData(spark, folder).stage_stream, latest_driver_merge)
+    return upserted(RideData(spark, folder).driver_stream, latest_driver_merge)
 
 
 def driver_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each driver's name, rating, phone and licence, with validity bounds."""
-    return upserted(RideData(spark, folder).stage_stream, driver_history)
+    return upserted(RideData(spark, folder).driver_stream, driver_history)
 
 
 def vehicle_type_rate_history(spark: SparkSession, folder: str) -> DataFrame:

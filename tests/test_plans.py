@@ -7,6 +7,8 @@ import io
 import re
 
 from ridewright import jobs
+from ridewright.jobs import RideData
+from ridewright.plans import star
 
 
 def plan_text(df) -> str:
@@ -17,31 +19,33 @@ def plan_text(df) -> str:
 
 
 def test_wide_table_broadcasts_every_lookup_and_never_shuffles(spark, small_folder):
-    plan = plan_text(jobs.enrich_rides_obt(spark, small_folder))
+    plan = plan_text(RideData(spark, small_folder).obt())
     assert plan.count("BroadcastHashJoin LeftOuter BuildRight") == 6
     assert "Exchange" not in plan.replace("BroadcastExchange", "")
     assert "EvalPython" not in plan
 
 
 def test_first_row_per_key_limits_before_the_shuffle(spark, small_folder):
-    for job in (jobs.build_dim_passenger, jobs.build_fact_rides, jobs.dedup_ride_stream):
-        tree = plan_text(job(spark, small_folder)).split("\n\n")[0]
+    data = RideData(spark, small_folder)
+    for table in (star.build_dim_passenger(data.obt_with()), data.fact, star.first_staged_rides(data.stage)):
+        tree = plan_text(table).split("\n\n")[0]
         lines = [line for line in tree.splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
         kinds = [("limit" if "WindowGroupLimit" in line else "exchange") for line in lines]
-        assert kinds[:3] == ["limit", "exchange", "limit"], job.__name__
+        assert kinds[:3] == ["limit", "exchange", "limit"], tree
 
 
 def test_dimensions_join_only_the_lookups_they_read(spark, small_folder):
     def joins(df):
         return plan_text(df).split("\n\n")[0].count("BroadcastHashJoin")
 
-    assert joins(jobs.build_dim_passenger(spark, small_folder)) == 0
-    assert joins(jobs.build_fact_rides(spark, small_folder)) == 1
-    assert joins(jobs.build_dim_vehicle(spark, small_folder)) == 2
+    data = RideData(spark, small_folder)
+    assert joins(star.build_dim_passenger(data.obt_with())) == 0
+    assert joins(data.fact) == 1
+    assert joins(star.build_dim_vehicle(data.obt_with("vehicle_make_map", "vehicle_type_map"))) == 2
 
 
 def test_scans_read_only_used_columns_with_filters_pushed(spark, small_folder):
-    plan = plan_text(jobs.build_dim_driver(spark, small_folder))
+    plan = plan_text(star.build_dim_driver(RideData(spark, small_folder).obt_with()))
     history_scan = next(b for b in plan.split("\n\n") if "ride_history.parquet" in b and "Scan parquet" in b)
     read_schema = re.search(r"ReadSchema: struct<(.*)>", history_scan).group(1)
     assert read_schema.count(":") == 6  # driver_id, four attributes, booking_timestamp
@@ -57,12 +61,12 @@ def test_reports_aggregate_partially_before_exchanging(spark, small_folder):
 def test_lookups_beyond_the_bound_are_not_forced_into_broadcast(spark, small_folder, monkeypatch):
     from ridewright.operators import lookups
 
-    expected = jobs.enrich_rides_obt(spark, small_folder).collect()
+    expected = RideData(spark, small_folder).obt().collect()
     monkeypatch.setattr(lookups, "BROADCAST_MAX_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        df = jobs.enrich_rides_obt(spark, small_folder)
+        df = RideData(spark, small_folder).obt()
         tree = plan_text(df).split("\n\n")[0]
         assert "BroadcastHashJoin" not in tree and "SortMergeJoin" in tree
         from rows import difference
