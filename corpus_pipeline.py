@@ -20,20 +20,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts, those without a doc_id included."""
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_key")  # a missing id equals no other
     dropped = exact_dedup.exact_duplicates(docs).where("not kept")
     # Rows that repeat a doc_id and its text can't be told apart by them: one of those is picked here.
-    twins = dropped.where("doc_id <=> keep_id").select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id")).distinct()
+    twins = kept(dropped.where("doc_id <=> keep_id").select(key).distinct())
     sha = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "), 256)
-    keyed = docs.withColumns({"text_key": sha, "doc_key": F.coalesce("doc_id", F.lit(-1))})
-    copies = dropped.where("not doc_id <=> keep_id").select(
-        F.coalesce("doc_id", F.lit(-1)).alias("doc_key"), F.col("text_sha256").alias("text_key")
-    )
+    keyed = docs.select(F.struct("*").alias("row"), key, sha.alias("text_key"))
+    copies = dropped.where("not doc_id <=> keep_id").select(key, F.col("text_sha256").alias("text_key"))
     rest = only(keyed, copies.distinct(), ["doc_key", "text_key"], "left_anti")
-    twins = kept(twins.withColumnRenamed("doc_id", "doc_key"))
     single = only(rest, twins, "doc_key", "left_anti")
     picked = only(rest, twins, "doc_key").dropDuplicates(["doc_key", "text_key"])
-    return single.select(docs.columns).union(picked.select(docs.columns))
+    return single.unionByName(picked).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
