@@ -4,6 +4,9 @@ One Spark row per entry would cost far more than the 12 bytes it carries, so a
 task gathers the entries of many documents and writes one row per bucket, whose
 two binary columns hold all hashes and all owners that fall into it. Grouping by
 ``bucket`` then brings equal hashes together, and numpy compares them.
+
+Within its bucket a hash keeps its upper 32 bits, which is enough to count equal ones from above.
+Where one chance match would tie unrelated owners, ``whole`` keeps all 64.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 SCHEMA = "bucket int, hashes binary, owners binary"
-FLUSH_ENTRIES = 2_000_000
+FLUSH_ENTRIES = 500_000
 BUCKETS_PER_PARTITION = 4
 
 
@@ -24,33 +27,32 @@ def bucket_count(spark: SparkSession) -> int:
     return min(65_536, BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _rows(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _rows(hashes: np.ndarray, owners: np.ndarray, buckets: int, whole: bool) -> pa.RecordBatch:
     target = ((hashes >> np.uint64(8)) % np.uint64(buckets)).astype(np.uint16)
     order = np.argsort(target, kind="stable")
-    low = (hashes >> np.uint64(32)).astype(np.uint32)[order]
+    content = (hashes if whole else (hashes >> np.uint64(32)).astype(np.uint32))[order]
     owners = owners[order]
     used, first = np.unique(target[order], return_index=True)
     limits = [*first.tolist(), len(order)]
     return pa.record_batch(
         [
             pa.array(used.astype(np.int32)),
-            pa.array([low[a:b].tobytes() for a, b in zip(limits, limits[1:])], pa.binary()),
+            pa.array([content[a:b].tobytes() for a, b in zip(limits, limits[1:])], pa.binary()),
             pa.array([owners[a:b].tobytes() for a, b in zip(limits, limits[1:])], pa.binary()),
         ],
         ["bucket", "hashes", "owners"],
     )
 
 
-def pack(entries: Iterable[tuple[np.ndarray, int]], buckets: int) -> Iterator[pa.RecordBatch]:
+def pack(entries: Iterable[tuple[np.ndarray, int]], buckets: int, whole: bool = False) -> Iterator[pa.RecordBatch]:
     """Turn (hashes, owner) pairs into bucket rows; repeated entries of one owner are sent once."""
     hashes: list[np.ndarray] = []
     owners: list[int] = []
     waiting = 0
 
     def flush() -> pa.RecordBatch:
-        return _rows(
-            np.concatenate(hashes), np.repeat(np.array(owners, np.int64), [len(x) for x in hashes]), buckets
-        )
+        named = np.repeat(np.array(owners, np.int64), [len(x) for x in hashes])
+        return _rows(np.concatenate(hashes), named, buckets, whole)
 
     seen: set[int] = set()
     for values, owner in entries:
@@ -68,9 +70,9 @@ def pack(entries: Iterable[tuple[np.ndarray, int]], buckets: int) -> Iterator[pa
         yield flush()
 
 
-def unpack(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpack(group: pa.Table, whole: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All distinct entries of one bucket sorted by hash, and where each run of equal hashes starts."""
-    hashes = np.frombuffer(b"".join(group["hashes"].to_pylist()), np.uint32)
+    hashes = np.frombuffer(b"".join(group["hashes"].to_pylist()), np.uint64 if whole else np.uint32)
     owners = np.frombuffer(b"".join(group["owners"].to_pylist()), np.int64)
     order = np.lexsort((owners, hashes))
     hashes, owners = hashes[order], owners[order]
