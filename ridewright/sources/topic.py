@@ -19,6 +19,9 @@ from ridewright.sources.landing import table_exists, write_once
 
 # Offsets per micro-batch and consumer timeouts of the ride ingest.
 MAX_OFFSETS_PER_TRIGGER = 10_000
+# A trigger's messages lie in several files, as one task reads a file and parsing takes most of the time.
+FILES_PER_TRIGGER = 10
+MESSAGES_PER_FILE = MAX_OFFSETS_PER_TRIGGER // FILES_PER_TRIGGER
 CONSUMER_TIMEOUT_MS = 10_000
 
 
@@ -68,12 +71,16 @@ def read_topic(spark: SparkSession, options: dict[str, str]) -> DataFrame:
 
 
 def capture_messages(messages: DataFrame, folder: str) -> None:
-    """Write captured messages as a topic folder, once. No file has more of them than a trigger may read."""
-    write_once(messages, folder, maxRecordsPerFile=MAX_OFFSETS_PER_TRIGGER)
+    """Write captured messages as a topic folder, once. The files of one trigger have no more of them than it may read."""
+    write_once(messages, folder, maxRecordsPerFile=MESSAGES_PER_FILE)
 
 
-def read_captured_topic(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Captured messages (Parquet, envelope schema) as a stream, oldest files first; a trigger reads one file."""
+def read_captured_topic(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Captured messages (Parquet, envelope schema) as a stream, oldest files first.
+
+    A trigger reads ``max_files_per_trigger`` files, each in a task of its own. By default those are
+    at most ``MAX_OFFSETS_PER_TRIGGER`` messages of a folder that this module wrote.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path)
 
@@ -140,4 +147,4 @@ def publish_offline(rides: DataFrame, folder: str, topic: str) -> None:
         (F.col("row") + F.col("shift")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),
-    ).write.mode("append").option("maxRecordsPerFile", MAX_OFFSETS_PER_TRIGGER).parquet(folder)
+    ).write.mode("append").option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(folder)

@@ -79,6 +79,24 @@ def test_offline_publishing_continues_each_partition_without_gaps(spark, small_f
     assert [row.offset for row in _topic_rows(spark, f"{scratch_dir}/new")] == list(range(rides.count()))
 
 
+def test_a_full_batch_is_spread_over_files(spark, scratch_dir):
+    """One task reads a file, so a batch in a single one would keep a single core busy."""
+    from ridewright.sources.topic import MAX_OFFSETS_PER_TRIGGER, capture_messages, read_captured_topic
+    from ridewright.streaming.flows import run_to_end
+    from ridewright.streaming.star_refresh import merge_stream
+
+    messages = spark.range(0, MAX_OFFSETS_PER_TRIGGER, 1, 1).selectExpr(
+        "CAST(null AS binary) AS key", "CAST('{}' AS binary) AS value", "'t' AS topic", "0 AS partition", "id AS offset",
+        "timestamp '2026-01-01' AS timestamp", "1 AS timestampType",
+    )
+    capture_messages(messages, f"{scratch_dir}/topic")
+    stored = spark.read.parquet(f"{scratch_dir}/topic").selectExpr("input_file_name() AS file")
+    assert stored.distinct().count() > 1
+    sizes = []
+    run_to_end(merge_stream(read_captured_topic(spark, f"{scratch_dir}/topic"), lambda batch, _: sizes.append(batch.count()), f"{scratch_dir}/cp"))
+    assert [size for size in sizes if size] == [MAX_OFFSETS_PER_TRIGGER]
+
+
 def test_topic_is_read_in_bounded_batches(spark, scratch_dir):
     from ridewright.sources.topic import MAX_OFFSETS_PER_TRIGGER, capture_messages, read_captured_topic
     from ridewright.streaming.flows import run_to_end
