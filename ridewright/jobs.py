@@ -62,9 +62,22 @@ def upserted(rides: DataFrame, make_target: Callable[[SparkSession, str], Upsert
 
 def appended(stream: DataFrame) -> DataFrame:
     """Append a stream to a new table, to the end of its input, and return the table's rows."""
-    folder = run_dir(stream.sparkSession, "appended")
-    flows.run_to_end(flows.append_stream(stream, f"{folder}/table", f"{folder}/_checkpoint"))
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
+    return appended_together([stream])[0]
+
+
+def appended_together(streams: list[DataFrame]) -> list[DataFrame]:
+    """``appended`` for several streams that run side by side."""
+    folders = [run_dir(stream.sparkSession, "appended") for stream in streams]
+    queries = []
+    try:
+        for stream, folder in zip(streams, folders):
+            queries.append(flows.append_stream(stream, f"{folder}/table", f"{folder}/_checkpoint"))
+        for query in queries:
+            flows.run_to_end(query)
+    finally:
+        for query in queries:
+            query.stop()
+    return [stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table") for stream, folder in zip(streams, folders)]
 
 
 class RideData:
@@ -487,8 +500,8 @@ def late_ride_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Messages whose value is not one JSON object, with the reason; the others go to a table of their own."""
     topic = RideData(spark, folder).topic_stream
-    appended(checks.sound_payloads(topic))
-    return appended(checks.quarantined_payloads(topic))
+    _, quarantined = appended_together([checks.sound_payloads(topic), checks.quarantined_payloads(topic)])
+    return quarantined
 
 
 def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -212,3 +212,12 @@ def test_ride_timeline_derives_times_and_flags_disagreement(spark):
         ("b", dt.datetime(2026, 12, 31, 23, 50), dt.datetime(2027, 1, 1, 0, 10), -3, False),
         ("c", None, None, None, None),
     ]
+
+
+def test_sound_and_bad_payloads_are_stored_side_by_side(spark, small_folder, monkeypatch):
+    steps = []
+    for name in ("append_stream", "run_to_end"):
+        real = getattr(jobs.flows, name)
+        monkeypatch.setattr(jobs.flows, name, lambda *args, name=name, real=real: steps.append(name) or real(*args))
+    jobs.quarantine_bad_payloads(spark, small_folder)
+    assert steps == ["append_stream", "append_stream", "run_to_end", "run_to_end"]
