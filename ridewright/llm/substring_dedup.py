@@ -4,14 +4,16 @@ Passages are windows of a set number of words. To meet in one shard, equal windo
 anchor sends them: the short word sequence inside them with the smallest hash. Neighbouring windows
 mostly share an anchor and travel as one segment.
 
-1. Anchors are counted. Text whose anchors occur once can't repeat and goes no further.
+1. Anchors are counted. Text whose anchors occur once can't repeat and goes no further: a Bloom filter of
+   the repeated ones tells, wherever texts are read.
 2. Segments at repeated anchors are gathered, equal ones as one row with their count.
 3. Each shard indexes its segments and streams them against the index: a backward search tells which
    windows occur twice.
 4. At the edges of a passage, segments hold words around it too, so they differ from document to
    document. Anchors that gather many different segments are left out of the shards: their segments
    are cut into single windows, which are counted by all their words.
-5. The words that those windows cover are removed from the documents.
+5. The words that those windows cover are removed from the documents. Only texts that may have any are
+   shuffled, by another Bloom filter.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewright.llm import scatter
+from ridewright.llm.bloom import bloom_filter, may_contain
 from ridewright.llm.fm_index import FMIndex
 from ridewright.llm.storage import join_groups, kept, only
 from ridewright.llm.words import text_chunks, window_hashes, word_hashes, word_spans
@@ -32,8 +36,6 @@ WINDOW_WORDS = 35
 ANCHOR_WORDS = 12
 # Different segments at one anchor that a shard still indexes together.
 SHARD_SEGMENTS = 100
-# Removed spans sent to every executor instead of shuffling whole texts, as long as they take so few bytes.
-BROADCAST_BYTES = 64_000_000
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,25 +75,19 @@ def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 def _list_anchors(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch.column("document").to_numpy()
-        found = [(keys[row], *_anchors(words, window, anchor)[:2]) for row, words in _documents(batch)]
-        yield pa.record_batch(
-            [
-                pa.array(np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found])),
-                pa.array(np.concatenate([f[2] for f in found] or [[]]).astype(np.int64)),
-                pa.array(np.concatenate([f[1] for f in found] or [[]]).astype(np.uint64).view(np.int64)),
-            ],
-            ["document", "start", "anchor"],
-        )
+        found = [_anchors(words, window, anchor)[0] for _, words in _documents(batch)]
+        yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))], ["anchor"])
 
 
-def _segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
-    """The segments that start at the places listed in ``starts``, with 4 bytes of each word's hash."""
+def _segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int, repeated: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The segments at anchors that may be in the filter ``repeated``, with 4 bytes of each word's hash."""
     for batch in batches:
-        keys, places, rows = batch.column("document").to_pylist(), batch.column("starts").to_pylist(), []
+        keys, rows = batch.column("document").to_pylist(), []
         for row, words in _documents(batch):
             names, first, end = _anchors(words, window, anchor)
-            wanted = np.isin(first, places[row])
+            wanted = may_contain(repeated.value, names)
+            if not wanted.any():
+                continue
             short = words.astype(np.uint32)
             for name, a, b in zip(names[wanted].view(np.int64).tolist(), first[wanted].tolist(), end[wanted].tolist()):
                 rows.append((keys[row], a, name, short[a : b + window - 1].tobytes()))
@@ -148,7 +144,8 @@ def _count_windows(segments: DataFrame, window: int) -> DataFrame:
 def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         totals, removed, texts = [], [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+        found = batch.column("spans").to_pylist() if "spans" in batch.schema.names else [None] * len(batch)
+        for text, spans in zip(batch.column("text").to_pylist(), found):
             words = (text or "").encode().split()  # bytes split at ASCII white space only
             totals.append(len(words))
             if spans:
@@ -164,11 +161,10 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         )
 
 
-def _attach(docs: DataFrame, found: DataFrame, column: str, how: str) -> DataFrame:
-    """Join lists found per document to the texts: by broadcast while they are small, else by shuffle."""
-    found = kept(found)
-    size = found.agg(F.sum(16 * F.size(column) + 32)).first()[0] or 0
-    return docs.join(F.broadcast(found) if size <= BROADCAST_BYTES else found, "document", how)
+def _those(batches: Iterator[pa.RecordBatch], names: Broadcast, found: bool) -> Iterator[pa.RecordBatch]:
+    """Rows whose ``document`` may be in the filter ``names``; or, unless ``found``, the other rows."""
+    for batch in batches:
+        yield batch.filter(pa.array(may_contain(names.value, batch.column("document").to_numpy()) == found))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
@@ -185,15 +181,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # Rows with one doc_id and text share a name and, being equal, all that is found for it.
     docs = docs.withColumn("document", F.xxhash64("doc_id", "text"))
-    anchors = docs.select("document", "text").mapInArrow(
-        lambda batches: _list_anchors(batches, window, anchor), "document long, start long, anchor long"
+    anchors = docs.select("text").mapInArrow(
+        lambda batches: _list_anchors(batches, window, anchor), "anchor long"
     )
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    starts = only(anchors, repeated, "anchor").groupBy("document").agg(F.collect_set("start").alias("starts"))
-    # Stored, as three searches read it; another pass over the texts may have to shuffle them again.
+    repeated = bloom_filter(kept(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")))
+    # Stored, as three searches read it.
     segments = kept(
-        _attach(docs.select("document", "text"), starts, "starts", "inner")
-        .mapInArrow(lambda batches: _segments(batches, window, anchor), "document long, start long, anchor long, words binary")
+        docs.select("document", "text")
+        .mapInArrow(lambda batches: _segments(batches, window, anchor, repeated), "document long, start long, anchor long, words binary")
         .withColumn("segment", F.xxhash64("anchor", "words"))
     )
     crowded = kept(segments.groupBy("anchor").agg(F.countDistinct("segment").alias("n")).where(F.col("n") > SHARD_SEGMENTS).select("anchor"))
@@ -208,12 +203,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor
         .applyInArrow(lambda group: _search(group, window), "segment long, low long, high long")
         .unionByName(_count_windows(different("left_semi"), window))
     )
-    spans = (
+    spans = kept(
         segments.select("document", "start", "segment")
         .join(runs, "segment")
         .groupBy("document")
         .agg(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("spans"))
     )
-    return _attach(docs, spans, "spans", "left").select("doc_id", "text", "spans").mapInArrow(
-        lambda batches: _remove(batches, window), "doc_id long, n_words long, n_removed long, text string"
-    )
+    names, result = bloom_filter(spans.select("document")), "doc_id long, n_words long, n_removed long, text string"
+    whole = docs.mapInArrow(lambda batches: _remove(_those(batches, names, False), window), result)
+    others = docs.mapInArrow(lambda batches: _those(batches, names, True), docs.schema).join(spans, "document", "left")
+    return whole.unionByName(others.select("doc_id", "text", "spans").mapInArrow(lambda batches: _remove(batches, window), result))

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 
 from ridewright.llm import substring_dedup
+from ridewright.llm.bloom import bloom_filter, may_contain
 from ridewright.llm.fm_index import FMIndex
 from ridewright.llm.substring_dedup import remove_repeated_passages
 
@@ -62,3 +63,25 @@ def test_backward_search_finds_what_occurs_twice():
     passages = [tuple(text[i : i + 6]) for i in starts]
     count = Counter(passages)
     assert FMIndex(text, 6).repeated(text, starts, 6).tolist() == [count[p] > 1 for p in passages]
+
+
+def test_filters_find_every_key_and_few_others(spark):
+    keys = np.random.default_rng(2).integers(-(2**63), 2**63 - 1, 100_000)
+    bits = bloom_filter(spark.createDataFrame([(int(k),) for k in keys[:50_000]], "key long")).value
+    found = may_contain(bits, keys)
+    assert found[:50_000].all() and found[50_000:].mean() < 0.01
+
+
+def test_only_texts_with_repeated_passages_are_shuffled(spark, documents, monkeypatch):
+    joined, remove = spark.sparkContext.accumulator(0), substring_dedup._remove
+
+    def counted(batches, window):
+        for batch in batches:
+            joined.add(len(batch) if "spans" in batch.schema.names else 0)
+            yield from remove(iter([batch]), window)
+
+    monkeypatch.setattr(substring_dedup, "_remove", counted)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [*enumerate(" ".join(f"w{i}-{k}" for k in range(60)) for i in range(50)), (50, passage), (51, passage)]
+    assert sorted(map(tuple, remove_repeated_passages(documents(rows)).collect()), key=str) == expected(rows, 35)
+    assert 2 <= joined.value < 10
