@@ -26,6 +26,8 @@ from ridewright.llm.storage import kept
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENS = "doc_id long, n_tokens long, ids binary"
+# Texts encoded at a time, so that a worker never holds the ids of a whole Arrow batch.
+ENCODED_ROWS = 256
 
 
 @cache
@@ -46,7 +48,7 @@ def pre_token_starts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: bytes, keep: list[str]) -> Iterator[pa.RecordBatch]:
     encoder = encoding(ranks)
-    for batch in batches:
+    for batch in (whole.slice(first, ENCODED_ROWS) for whole in batches for first in range(0, len(whole), ENCODED_ROWS)):
         ids = [np.array(encoder.encode_ordinary(text or ""), np.uint32) for text in batch.column("text").to_pylist()]
         yield pa.record_batch(
             [*(batch.column(c) for c in keep), pa.array(map(len, ids), pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],

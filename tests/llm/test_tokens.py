@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridewright.llm import byte_bpe, huffman, token_counts, token_files
@@ -45,6 +46,14 @@ def test_huge_texts_are_not_cut_after_blank_lines(documents, scratch_dir):
     assert np.frombuffer(row.ids, np.uint32).tolist() == byte_bpe.encoding(ranks).encode_ordinary(text)
 
 
+def test_few_texts_are_encoded_at_a_time(folder):
+    ranks = open(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"), "rb").read()
+    texts = pa.record_batch([pa.array(range(1000)), pa.array([f"text {i}" for i in range(1000)])], ["doc_id", "text"])
+    found = list(byte_bpe._encode(iter([texts]), ranks, ["doc_id"]))
+    assert max(map(len, found)) <= byte_bpe.ENCODED_ROWS
+    assert pa.Table.from_batches(found)["doc_id"].to_pylist() == list(range(1000))
+
+
 def test_counts_match_the_library(documents, folder):
     file = os.path.join(folder, "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=file)
