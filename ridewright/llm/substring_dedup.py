@@ -185,23 +185,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor
         lambda batches: _list_anchors(batches, window, anchor), "anchor long"
     )
     repeated = bloom_filter(kept(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")))
-    # Stored, as three searches read it.
+    # Stored, as texts are cut into segments once and looked up twice.
     segments = kept(
         docs.select("document", "text")
         .mapInArrow(lambda batches: _segments(batches, window, anchor, repeated), "document long, start long, anchor long, words binary")
         .withColumn("segment", F.xxhash64("anchor", "words"))
     )
-    crowded = kept(segments.groupBy("anchor").agg(F.countDistinct("segment").alias("n")).where(F.col("n") > SHARD_SEGMENTS).select("anchor"))
-
-    def different(how: str) -> DataFrame:
-        return only(segments, crowded, "anchor", how).groupBy("segment", "anchor", "words").agg(F.count("*").alias("copies"))
+    # Stored, so that joins meet each different segment once, however many documents have it.
+    different = kept(segments.groupBy("segment", "anchor", "words").agg(F.count("*").alias("copies")))
+    crowded = kept(different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > SHARD_SEGMENTS).select("anchor"))
 
     shards = scatter.bucket_count(spark)
     runs = (
-        different("left_anti")
+        only(different, crowded, "anchor", "left_anti")
         .groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
         .applyInArrow(lambda group: _search(group, window), "segment long, low long, high long")
-        .unionByName(_count_windows(different("left_semi"), window))
+        .unionByName(_count_windows(only(different, crowded, "anchor"), window))
     )
     spans = kept(
         segments.select("document", "start", "segment")

@@ -85,3 +85,20 @@ def test_only_texts_with_repeated_passages_are_shuffled(spark, documents, monkey
     rows = [*enumerate(" ".join(f"w{i}-{k}" for k in range(60)) for i in range(50)), (50, passage), (51, passage)]
     assert sorted(map(tuple, remove_repeated_passages(documents(rows)).collect()), key=str) == expected(rows, 35)
     assert 2 <= joined.value < 10
+
+
+def test_joins_meet_equal_segments_once(documents, monkeypatch):
+    """However many documents hold a common passage, each different segment is one row where windows are counted."""
+    met, only = [], substring_dedup.only
+
+    def counted(df, ids, on, how="left_semi"):
+        met.append(df.count())
+        return only(df, ids, on, how)
+
+    monkeypatch.setattr(substring_dedup, "only", counted)
+    passage = " ".join(f"p{i}" for i in range(60))
+    text = " ".join(f"c{i}" for i in range(100))
+    rows = [(i, f"a{i} {passage}") for i in range(120)] + [(i, text) for i in range(200, 800)]
+    found = remove_repeated_passages(documents(rows)).collect()
+    assert sorted(map(tuple, found), key=str) == expected(rows, 35)
+    assert met and max(met) < 600
