@@ -8,7 +8,6 @@ first id among those of its part, so any document's place in the corpus follows
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
@@ -25,6 +24,8 @@ from ridewright.llm.storage import kept
 END_ID = 2
 BLOCK_IDS = 1_000_000
 REMEMBERED_WORDS = 400_000
+# Texts encoded at a time, so that a worker never holds the words of a whole Arrow batch.
+ENCODED_ROWS = 256
 BLOCKS = "part int, start long, n_ids long, doc_ids array<long>, lengths array<long>, bits binary, checkpoints binary"
 
 
@@ -66,7 +67,7 @@ def encoder(definition: bytes) -> WordEncoder:
 
 def _encode(batches: Iterator[pa.RecordBatch], definition: bytes, end: bytes) -> Iterator[pa.RecordBatch]:
     encode = encoder(definition).encode
-    for batch in batches:
+    for batch in (whole.slice(first, ENCODED_ROWS) for whole in batches for first in range(0, len(whole), ENCODED_ROWS)):
         ids = [encode(text or "") + end for text in batch.column("text").to_pylist()]
         yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -167,12 +168,6 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sums = [zlib.crc32(ids.as_buffer()) for ids in batch.column("ids")]
-        yield pa.record_batch([*batch.columns[:3], pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-
 def checksums(tokens: DataFrame) -> DataFrame:
     """The result of ``read_ids`` with a CRC-32 in place of the ids."""
-    return tokens.mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return tokens.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

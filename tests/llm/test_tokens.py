@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,24 @@ def test_token_files_read_back(spark, documents, folder, scratch_dir):
         start += len(ids)
 
 
+def test_few_texts_are_split_into_words_at_a_time(folder):
+    definition = open(os.path.join(folder, "word_bpe_49k.json"), "rb").read()
+    texts = pa.record_batch([pa.array(range(1000)), pa.array([f"text {i}" for i in range(1000)])], ["doc_id", "text"])
+    found = list(token_files._encode(iter([texts]), definition, b""))
+    assert max(map(len, found)) <= token_files.ENCODED_ROWS
+    assert pa.Table.from_batches(found)["doc_id"].to_pylist() == list(range(1000))
+
+
+def test_checksums_are_those_of_the_ids(spark, documents, folder, scratch_dir):
+    token_files.write_ids(documents(TEXTS), os.path.join(folder, "word_bpe_49k.json"), f"{scratch_dir}/sums")
+    tokens = token_files.read_ids(spark, f"{scratch_dir}/sums")
+    ids = sorted((r.start, r.n_tokens, zlib.crc32(r.ids)) for r in tokens.collect())
+    summed = token_files.checksums(tokens)
+    assert sorted((r.start, r.n_tokens, r.ids_crc32) for r in summed.collect()) == ids
+    # Ids go through one Python process per task, not from one into another.
+    assert summed._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_no_documents_give_no_tokens(spark, documents, folder, scratch_dir):
     token_files.write_ids(documents([]), os.path.join(folder, "word_bpe_49k.json"), f"{scratch_dir}/none")
     assert token_files.read_ids(spark, f"{scratch_dir}/none").count() == 0
