@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridewright.llm import resync
+from ridewright.llm.memory import given_back
 from ridewright.llm.storage import kept
 
 # The split pattern that belongs to the rank files.
@@ -46,6 +47,7 @@ def pre_token_starts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.array(starts, np.int64), np.array(stable, np.int64)
 
 
+@given_back
 def _encode(batches: Iterator[pa.RecordBatch], ranks: bytes, keep: list[str]) -> Iterator[pa.RecordBatch]:
     encoder = encoding(ranks)
     for batch in (whole.slice(first, ENCODED_ROWS) for whole in batches for first in range(0, len(whole), ENCODED_ROWS)):

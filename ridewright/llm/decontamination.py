@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewright.llm.memory import given_back
 from ridewright.llm.words import PUNCTUATION, text_chunks, window_hashes, word_hashes, word_spans
 
 LEAST_WORDS = 5
@@ -75,6 +76,7 @@ def _blocks(benchmark: DataFrame, least: int, limit: int) -> Iterator[list[tuple
         yield block
 
 
+@given_back
 def _compare(
     batches: Iterator[pa.RecordBatch], block: list[tuple[int, np.ndarray]], least: int, coverage: float
 ) -> Iterator[pa.RecordBatch]:
@@ -105,6 +107,7 @@ def _compare(
         )
 
 
+@given_back
 def _clean(
     batches: Iterator[pa.RecordBatch], block: list[tuple[int, np.ndarray]], least: int, coverage: float
 ) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewright.llm.memory import given_back
 from ridewright.llm.storage import join_groups, kept, only
 from ridewright.llm.words import text_chunks, word_hashes, word_spans
 
@@ -50,6 +51,7 @@ def _digest(chunk: bytes, size: int) -> bytes:
     return hashlib.blake2b(chunk, digest_size=size).digest()
 
 
+@given_back
 def _recipes(batches: Iterator[pa.RecordBatch], size: int, clashing: frozenset[bytes]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         recipes, shas = [], []
@@ -67,6 +69,7 @@ def _recipes(batches: Iterator[pa.RecordBatch], size: int, clashing: frozenset[b
         )
 
 
+@given_back
 def _contents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Every chunk with its digest, once per batch."""
     for batch in batches:

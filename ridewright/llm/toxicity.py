@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewright.llm.memory import given_back
 from ridewright.llm.words import PUNCTUATION, mix, text_chunks, window_hashes, word_hashes, word_spans
 
 THRESHOLD = 0.7
@@ -58,6 +59,7 @@ def _evidence(weights: np.ndarray, slots: np.ndarray, begin: np.ndarray) -> np.n
     return np.add.reduceat(weights[slots], begin) + BASE if len(begin) else np.zeros(0)
 
 
+@given_back
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word slots and sentence starts of each training document."""
     for batch in batches:
@@ -178,6 +180,7 @@ def score(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFr
     # The weights travel once per executor, not in every task.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @given_back
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _score(batches, shared.value):
             yield batch.select(["doc_id", "score", "worst_sentence"])
@@ -190,6 +193,7 @@ def accepted(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> Dat
     """The rows of ``docs``, with all their columns, whose score is below ``threshold``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @given_back
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.record_batch([batch.column("text").cast(pa.string())], ["text"])
