@@ -85,6 +85,35 @@ def test_few_texts_are_split_into_words_at_a_time(folder):
     assert pa.Table.from_batches(found)["doc_id"].to_pylist() == list(range(1000))
 
 
+def test_words_by_pieces_match_the_library(folder):
+    from tokenizers import Tokenizer
+
+    file, rng = os.path.join(folder, "word_bpe_49k.json"), random.Random(5)
+    # Made up for the test: pieces that meet in new ways, with letters whose lower or composed form is special.
+    parts = ["we", "'re", "'S", "'", "!!", "42", "İ", "ß", "É", "e\u0301", "ǅ", "Σ", "日本", "ª", "\u00ad", "\x1c", "\t", "\u00a0", "<|endoftext|>", "</w>", "LL"]
+    texts = [" ".join("".join(rng.choices(parts, k=rng.randint(0, 5))) for _ in range(40)) for _ in range(300)]
+    tokenizer, encoder = Tokenizer.from_file(file), token_files.WordEncoder(open(file, "rb").read())
+    found = [np.frombuffer(ids, np.uint16).tolist() for ids in encoder.encode(texts)]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_new_words_of_known_pieces_need_no_encoding(folder):
+    encoder = token_files.WordEncoder(open(os.path.join(folder, "word_bpe_49k.json"), "rb").read())
+    encoder.encode(["left-right (up)"])
+    encoder.tokenizer = encoder.piece_tokenizer = None
+    encoder._ids = lambda texts: [b""] * len(texts) if not texts else pytest.fail(f"encoded again: {texts}")
+    assert len(encoder.encode(["Up-left right)"])[0]) == 2 * 5
+
+
+def test_a_full_memory_keeps_what_came_first(folder, monkeypatch):
+    encoder = token_files.WordEncoder(open(os.path.join(folder, "word_bpe_49k.json"), "rb").read())
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 10)
+    texts = [f"often w{i} x{chr(97 + i)}y" for i in range(26)]
+    found = [encoder.encode([text])[0] for text in texts]
+    assert found == [b"".join(encoder._ids(text.split())) for text in texts]
+    assert "often" in encoder.known and max(len(encoder.known), len(encoder.pieces)) < 20
+
+
 def test_checksums_are_those_of_the_ids(spark, documents, folder, scratch_dir):
     token_files.write_ids(documents(TEXTS), os.path.join(folder, "word_bpe_49k.json"), f"{scratch_dir}/sums")
     tokens = token_files.read_ids(spark, f"{scratch_dir}/sums")
