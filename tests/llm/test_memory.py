@@ -29,6 +29,14 @@ def test_a_finished_task_gives_its_memory_back():
     assert resident_mb() < peak[0] - 150
 
 
+def test_local_functions_reach_the_workers(spark):
+    @given_back
+    def work(batches):
+        yield from batches
+
+    assert spark.range(5).mapInArrow(work, "id long").count() == 5
+
+
 @pytest.mark.parametrize(
     "work", [byte_bpe._encode, decontamination._clean, exact_dedup._recipes, jaccard._describe, jaccard._pack_sample, toxicity._features]
 )
